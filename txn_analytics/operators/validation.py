@@ -228,3 +228,13 @@ SELECT CAST(ts AS DATE) AS event_date, count(*) AS rows,
        max(delay) AS max_delay_s, count(*) FILTER (WHERE delay < 0) AS early
 FROM t GROUP BY 1 ORDER BY 1
 """
+
+# Feed rows that break no rule, typed.
+VALID_FEED_SQL = """
+SELECT * FROM (""" + TYPED_FEED_SQL + """)
+WHERE transaction_id IS NOT NULL AND length(transaction_id) <= 20 AND timestamp IS NOT NULL
+  AND card_id IS NOT NULL AND length(card_id) <= 20 AND amount IS NOT NULL AND amount >= 0
+  AND length(currency) = 3 AND merchant IS NOT NULL AND length(merchant) <= 100
+  AND category IS NOT NULL AND length(category) <= 50 AND length(country) = 2
+  AND coalesce(length(city) <= 100, true) AND is_fraud IS NOT NULL
+"""

@@ -68,14 +68,23 @@ def test_new_score_replaces_stored_alert(spark, small_dir, tmp_path):
     assert len(rows) == 1 and rows[0].fraud_score == 0.5
 
 
+def _partition_filters(df) -> str:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return next(line for line in plan.splitlines() if "PartitionFilters" in line)
+
+
 def test_lookups_read_one_partition(spark, small_dir, tmp_path):
-    card = str(tmp_path / "card")
-    alert_store.write_by_card(read_table(spark, small_dir, "alert_history"), card)
-    plan = alert_store.alerts_for_card(spark, card, "CARD-000000000000")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(card_bucket" in plan and "card_bucket#" in plan
-    files = alert_store.alerts_for_card(spark, card, "CARD-000000000000").inputFiles()
+    history = read_table(spark, small_dir, "alert_history")
+    card, day = str(tmp_path / "card"), str(tmp_path / "day")
+    alert_store.write_by_card(history, card)
+    alert_store.write_by_day(history, day)
     bucket = spark.range(1).select(alert_store.card_bucket(F.lit("CARD-000000000000"))).first()[0]
-    assert files and all(f"card_bucket={bucket}/" in f for f in files)
+    scan = _partition_filters(alert_store.alerts_for_card(spark, card, "CARD-000000000000"))
+    assert f"= {bucket})" in scan.split("PartitionFilters")[1].split("]")[0]
+    import datetime as dt
+
+    scan = _partition_filters(alert_store.alerts_for_day(spark, day, dt.date(2025, 3, 14)))
+    assert "alert_date" in scan.split("PartitionFilters")[1].split("]")[0]
 
 
 def test_merge_twice_is_stable(spark, small_dir, tmp_path):

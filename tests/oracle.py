@@ -20,26 +20,38 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _key_value(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        if math.isinf(v):
-            return v
-        return float(f"{v:.9g}")
+        if math.isnan(v) or math.isinf(v):
+            return str(v)
+        return f"{round(v, 6) + 0.0:.6g}"
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, Decimal):
-        return v
+        return tuple(_key_value(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(_key_value(x))) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, Decimal) or isinstance(b, Decimal):
+        return a == b
+    return a == b
+
+
+def same_row(a, b) -> bool:
+    return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
 
 
 def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+    return sorted((tuple(r) for r in rows), key=_key)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -50,10 +62,10 @@ def assert_matches(df, sql: str, root: str, ordered: bool = False) -> None:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, root)
     assert s_cols == d_cols, (s_cols, d_cols)
+    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
     if ordered:
-        assert [tuple(_norm(v) for v in r) for r in s_rows] == [tuple(_norm(v) for v in r) for r in d_rows]
-    else:
-        left, right = normalise(s_rows), normalise(d_rows)
-        assert len(left) == len(right), (len(left), len(right))
-        for a, b in zip(left, right):
-            assert a == b, (a, b)
+        for a, b in zip(s_rows, d_rows):
+            assert same_row(a, b), (a, b)
+    left, right = normalise(s_rows), normalise(d_rows)
+    for a, b in zip(left, right):
+        assert same_row(a, b), (a, b)

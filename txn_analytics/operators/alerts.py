@@ -16,8 +16,9 @@ from txn_analytics.sources.tables import read_table, transactions
 DEFAULT_FRAUD_SCORE = 0.95
 
 
-def as_alerts(tx: DataFrame, score: Column | float = DEFAULT_FRAUD_SCORE) -> DataFrame:
-    """Alert records for the given transactions, with a constant or a column score."""
+def as_alerts(tx: DataFrame, score: Column | float = DEFAULT_FRAUD_SCORE, keep: list[str] | None = None) -> DataFrame:
+    """Alert records for the given transactions, with a constant or a column
+    score; ``keep`` names extra columns carried along."""
     score_col = score if isinstance(score, Column) else F.lit(score)
     return tx.select(
         F.to_date("timestamp").alias("alert_date"),
@@ -30,6 +31,7 @@ def as_alerts(tx: DataFrame, score: Column | float = DEFAULT_FRAUD_SCORE) -> Dat
         "category",
         "country",
         score_col.cast("float").alias("fraud_score"),
+        *(keep or []),
     )
 
 

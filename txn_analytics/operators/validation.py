@@ -50,9 +50,12 @@ def typed_columns(blank_text_is_null: bool = True) -> list[Column]:
     ]
 
 
-def conform_transactions(feed: DataFrame) -> DataFrame:
-    """Feed rows typed: empty text becomes null, unparsable values become null."""
-    return feed.select("feed_offset", *typed_columns())
+def conform_transactions(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Feed rows typed: empty text becomes null, unparsable values become null.
+
+    ``keep`` names feed columns carried along unchanged (such as ``received_at``).
+    """
+    return feed.select("feed_offset", *typed_columns(), *(keep or []))
 
 
 def _too_long(name: str) -> Column:

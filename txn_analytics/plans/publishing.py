@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txn_analytics.operators import aggregates as agg
 from txn_analytics.schema import MART_KEYS, MART_SOURCES, MART_TYPES
-from txn_analytics.session import new_run_dir
+from txn_analytics.session import new_run_dir, path_exists
 from txn_analytics.sources.aggregate_store import AGGREGATE_NAMES, read_aggregate, write_aggregate
 from txn_analytics.sources.tables import transactions
 
@@ -69,12 +69,6 @@ def mart_violations(aggregate: DataFrame, mart: str) -> dict[str, int]:
     return {k: int(v or 0) for k, v in row.items()}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def publish_marts(spark: SparkSession, aggregate_root: str, mart_root: str) -> DataFrame:
     """Publishes each mart after its checks and returns the rows it holds.
 
@@ -89,10 +83,10 @@ def publish_marts(spark: SparkSession, aggregate_root: str, mart_root: str) -> D
             log.error("mart %s not published: %s", mart, broken)
         else:
             typed_mart(data, mart).write.mode("overwrite").parquet(path)
-        held = spark.read.parquet(path).count() if _exists(spark, path) else 0
+        held = spark.read.parquet(path).count() if path_exists(spark, path) else 0
         counts.append((mart, held))
     country = f"{mart_root.rstrip('/')}/mart_fraud_by_country"
-    if _exists(spark, country):
+    if path_exists(spark, country):
         for r in agg.top_risk_countries(spark.read.parquet(country), 5).collect():
             log.info("risk country %s: %s of %s (%s%%)", r.country, r.fraud_count, r.total_transactions, r.fraud_rate_pct)
     return spark.createDataFrame(counts, "mart string, row_count bigint")

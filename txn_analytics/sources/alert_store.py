@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txn_analytics.schema import ALERT_COLUMNS, ALERT_DAY_KEY
+from txn_analytics.session import path_exists
 
 CARD_BUCKETS = 64
 
@@ -109,13 +110,6 @@ def alerts_for_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
     return read_by_day(spark, path).filter(F.col("alert_date") == F.lit(day)).orderBy(*_newest_first())
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def upsert_alerts(
     spark: SparkSession,
     new_alerts: DataFrame,
@@ -134,7 +128,7 @@ def upsert_alerts(
     new = new_alerts.select(*ALERT_COLUMNS).dropDuplicates(ALERT_DAY_KEY)
     new.write.mode("errorifexists").parquet(f"{staging}/new")
     new = spark.read.parquet(f"{staging}/new")
-    if not _path_exists(spark, day_path):
+    if not path_exists(spark, day_path):
         write_by_day(new, day_path)
         write_by_card(new, card_path, buckets=buckets)
         return

@@ -9,6 +9,8 @@ rows and a lost executor never changes the split.
 from __future__ import annotations
 
 import logging
+import statistics
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,38 +121,56 @@ def model_training_job(spark: SparkSession, tx: DataFrame, work: str, trees: int
 
 
 def logistic_grid_search(
-    spark: SparkSession, tx: DataFrame, work: str, grid=(0.01, 0.1, 1.0, 10.0), k: int = 5, seed: int = 42
+    spark: SparkSession,
+    tx: DataFrame,
+    work: str,
+    grid=(0.01, 0.1, 1.0, 10.0),
+    k: int = 5,
+    seed: int = 42,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Mean and population deviation of held-out ROC AUC over k stratified
     folds of the training rows, per C; the best mean is selected (ties to the
-    smaller C). Preprocessing and weights are refitted inside every fold."""
+    smaller C). Preprocessing and weights are refitted inside every fold.
+
+    The k * len(grid) fits are independent Spark jobs; up to ``parallelism``
+    of them run at once from driver threads, as Spark ML's cross-validator does.
+    """
     split = stratified_split(tx, seed=seed)
     train = split.filter(F.col("split") == "train").drop("split")
     folds = stratified_folds(train, k, seed=seed + 1)
     feats = engineer_features(folds).join(folds.select("transaction_id", "fold"), "transaction_id")
     feats.write.parquet(f"{work}/folds")
     feats = spread(spark.read.parquet(f"{work}/folds"))
-    results = []
+
+    prepared = []
     for f in range(k):
         fit_rows = feats.filter(F.col("fold") != f)
         prep = fit_preprocessor(fit_rows)
         weighted, total = models.with_weights(prep.transform(fit_rows))
-        weighted = weighted.persist()
         held = prep.transform(feats.filter(F.col("fold") == f))
-        for c in grid:
-            lr = models.fit_logistic(weighted, total, c=c, max_iter=1000, tol=1e-6)
-            s = models.score(lr, held).select(F.lit(str(c)).alias("model_version"), F.col("label").cast("int").alias("label"), "score")
-            auc = metrics.ranking_quality(s).first()["roc_auc"]
-            results.append((float(c), f, auc))
+        prepared.append((weighted.persist(), total, held.persist()))
+
+    def held_out_auc(task):
+        c, f = task
+        weighted, total, held = prepared[f]
+        lr = models.fit_logistic(weighted, total, c=c, max_iter=1000, tol=1e-6)
+        s = models.score(lr, held).select(F.lit("m").alias("model_version"), F.col("label").cast("int").alias("label"), "score")
+        return float(c), f, metrics.ranking_quality(s).first()["roc_auc"]
+
+    tasks = [(float(c), f) for f in range(k) for c in grid]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(held_out_auc, tasks))
+    for weighted, _, held in prepared:
         weighted.unpersist()
-    import statistics
+        held.unpersist()
 
     rows = []
     for c in grid:
         aucs = [a for cc, _, a in results if cc == float(c)]
         rows.append((float(c), statistics.fmean(aucs), statistics.pstdev(aucs)))
     best = max(rows, key=lambda r: (r[1], -r[0]))
-    out = [(c, m, s, c == best[0]) for c, m, s in rows]
+    out = [(c, m, sd, c == best[0]) for c, m, sd in rows]
     return spark.createDataFrame(out, "c double, mean_auc double, std_auc double, selected boolean")
 
 

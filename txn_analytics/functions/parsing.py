@@ -28,11 +28,18 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+# Positions (1-based start, length) of year, month, day, hour, minute and
+# second in text that matches TIMESTAMP_PATTERN.
+_TIMESTAMP_FIELDS = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+
+
 def parse_timestamp(text: Column) -> Column:
-    """``YYYY-MM-DD[T ]HH:MM:SS`` naming a real date and time, as TIMESTAMP_NTZ."""
-    part = [F.regexp_extract(text, TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    valid = text.rlike(TIMESTAMP_PATTERN) & (part[5] < 60)
-    return F.when(valid, F.try_make_timestamp_ntz(*part))
+    """``YYYY-MM-DD[T ]HH:MM:SS`` naming a real date and time, as TIMESTAMP_NTZ.
+
+    One regular-expression test; the fields then sit at fixed positions.
+    """
+    part = [F.substring(text, pos, length).try_cast("int") for pos, length in _TIMESTAMP_FIELDS]
+    return F.when(text.rlike(TIMESTAMP_PATTERN) & (part[5] < 60), F.try_make_timestamp_ntz(*part))
 
 
 def parse_amount(text: Column) -> Column:

@@ -21,12 +21,13 @@ def load_transactions(spark: SparkSession, lines: DataFrame, target: str, stagin
 
     Every rule is checked before anything is written. The table is replaced
     only when every violation count is zero; otherwise it is left exactly as it
-    was. Parsed lines are staged once so the check and the write share them.
+    was. Lines are deduplicated and split once and staged, so the checks and
+    the write read the parsed records instead of parsing again.
     Returns the violation count of each rule.
     """
-    lines.select("file_name", "line_no", "line").write.parquet(f"{staging}/lines")
-    staged = spark.read.parquet(f"{staging}/lines")
-    counts = csv_extract.load_violations(staged).collect()
+    csv_extract.split_records(lines).write.parquet(f"{staging}/records")
+    staged = spark.read.parquet(f"{staging}/records")
+    counts = csv_extract.record_violations(staged).collect()
     result = spark.createDataFrame(counts, "rule string, violations bigint")
     broken = {r["rule"]: r["violations"] for r in counts if r["violations"]}
     if broken:

@@ -48,6 +48,12 @@ def _raw_columns() -> list[Column]:
     return [field_value(F.col("fields")[i]).alias(name) for i, name in enumerate(TRANSACTION_COLUMNS)]
 
 
+def records_to_rows(records: DataFrame) -> DataFrame:
+    """Typed transaction rows of the split records with exactly ten fields."""
+    raw = records.filter(F.col("n_fields") == FIELD_COUNT).select("file_name", "line_no", *_raw_columns())
+    return raw.select("file_name", "line_no", *typed_columns(blank_text_is_null=False))
+
+
 def read_transactions_csv(lines: DataFrame) -> DataFrame:
     """Typed transaction rows of every record line with exactly ten fields.
 
@@ -55,8 +61,7 @@ def read_transactions_csv(lines: DataFrame) -> DataFrame:
     quoted empty one the empty string; timestamps, amounts and labels that do
     not parse are null.
     """
-    raw = split_records(lines).filter(F.col("n_fields") == FIELD_COUNT).select("file_name", "line_no", *_raw_columns())
-    return raw.select("file_name", "line_no", *typed_columns(blank_text_is_null=False))
+    return records_to_rows(split_records(lines))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -94,7 +99,11 @@ def load_violations(lines: DataFrame) -> DataFrame:
     A record without exactly ten fields counts under ``fields`` only; an id
     shared by several records counts once per record under ``id_duplicate``.
     """
-    recs = split_records(lines)
+    return record_violations(split_records(lines))
+
+
+def record_violations(recs: DataFrame) -> DataFrame:
+    """:func:`load_violations` over records already split by :func:`split_records`."""
     ok = recs.filter(F.col("n_fields") == FIELD_COUNT).select(*_raw_columns())
     typed = ok.select(
         "*",
@@ -134,9 +143,9 @@ def load_violations(lines: DataFrame) -> DataFrame:
     return out
 
 
-def fact_rows(lines: DataFrame) -> DataFrame:
-    """The extract's records typed as the fact table (after a clean check)."""
-    return read_transactions_csv(lines).select(
+def fact_rows(records: DataFrame) -> DataFrame:
+    """Split records typed as the fact table (after a clean check)."""
+    return records_to_rows(records).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRANSACTIONS_SCHEMA.fields]
     )
 

@@ -156,7 +156,7 @@ def approx_amount_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def approx_distinct_cards(tx: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_distinct_cards(tx: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
     """Rows and an estimate of distinct cards per merchant.
 
     A HyperLogLog++ sketch per merchant (relative standard deviation ``rsd``)

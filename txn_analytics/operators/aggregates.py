@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_analytics.functions.exact import mean_money, money_sum, pct_2dp
+from txn_analytics.functions.sizing import small_side
 from txn_analytics.sources.tables import transactions
 
 
@@ -167,7 +168,7 @@ def approx_distinct_cards(tx: DataFrame, rsd: float = 0.02, exact_below: int = 2
     est = tx.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("card_id", rsd).alias("approx")
     )
-    small = est.filter(F.col("approx") < exact_below).select("merchant")
+    small = small_side(est.filter(F.col("approx") < exact_below).select("merchant"))
     exact = (
         tx.select("merchant", "card_id")
         .join(small, tx["merchant"].eqNullSafe(small["merchant"]), "left_semi")

@@ -15,10 +15,11 @@ NUMERIC_FEATURES = ["amount", "log_amount", "hour", "day_of_week", "is_night"]
 CATEGORICAL_FEATURES = ["country", "category"]
 
 
-def engineer_features(tx: DataFrame) -> DataFrame:
+def engineer_features(tx: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per transaction: amount as double, ln(1 + amount), hour, weekday
     (Monday 0), night flag and a 0/1 double label. Timestamps are naive, so no
-    session time zone shifts the hour or the day."""
+    session time zone shifts the hour or the day. ``keep`` names input columns
+    carried along (such as a split or fold)."""
     amount = F.col("amount").cast("double")
     hour = F.hour("timestamp")
     return tx.select(
@@ -31,6 +32,7 @@ def engineer_features(tx: DataFrame) -> DataFrame:
         F.weekday("timestamp").alias("day_of_week"),
         F.when(hour.between(NIGHT_FIRST_HOUR, NIGHT_LAST_HOUR), 1).otherwise(0).alias("is_night"),
         F.when(F.col("is_fraud"), 1.0).otherwise(0.0).alias("label"),
+        *(keep or []),
     )
 
 

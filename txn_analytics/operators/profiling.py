@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txn_analytics.functions.exact import cents, integral_div
+from txn_analytics.functions.sizing import small_side
 from txn_analytics.operators.aggregates import fraud_count
 from txn_analytics.sources.tables import transactions
 
@@ -110,8 +111,9 @@ def amount_histogram(tx: DataFrame, bins: int = 50) -> DataFrame:
 def amount_box_stats(tx: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier counts of amounts per (category, label).
 
-    Pass one computes the quartiles per group; the small group table is joined
-    back (broadcast when small) to find the whiskers in pass two.
+    Pass one computes the quartiles per group; the group table is joined back
+    (broadcast after a size check, so a hot category never lands in one
+    shuffle partition) to find the whiskers in pass two.
     """
     keys = ["category", "is_fraud"]
     a = F.col("amount").cast("double")
@@ -123,7 +125,7 @@ def amount_box_stats(tx: DataFrame) -> DataFrame:
         .withColumn("_lo", F.col("q1") - F.lit(1.5) * F.col("iqr"))
         .withColumn("_hi", F.col("q3") + F.lit(1.5) * F.col("iqr"))
     )
-    fences = quart.select(*[F.col(k).alias(f"_{k}") for k in keys], "_lo", "_hi")
+    fences = small_side(quart.select(*[F.col(k).alias(f"_{k}") for k in keys], "_lo", "_hi"))
     cond = [tx[k].eqNullSafe(fences[f"_{k}"]) for k in keys]
     whiskers = (
         tx.join(fences, cond, "inner")

@@ -38,6 +38,9 @@ DAYS_BACK = 30
 # City names are built from these syllables.
 CITY_SYLLABLES = ["Bel", "Mont", "Ville", "Saint", "Roche", "Font", "Val", "Beau", "Lac", "Pont"]
 
+# Rows generated per task.
+ROWS_PER_PARTITION = 2_000_000
+
 # Largest merchant catalog read into literal arrays.
 MAX_CATALOG_ROWS = 100_000
 
@@ -104,6 +107,8 @@ def synthesize_transactions(
     )
     city = F.concat(_pick(lit_array(CITY_SYLLABLES), _draw(seed, "city1")),
                     F.lower(_pick(lit_array(CITY_SYLLABLES), _draw(seed, "city2"))))
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
     out = spark.range(1, n + 1, numPartitions=partitions).select(
         F.format_string("TXN-%08d", F.col("id")).alias("transaction_id"),
         ts.alias("timestamp"),

@@ -51,7 +51,7 @@ class Prepared:
 def prepare(spark: SparkSession, tx: DataFrame, work: str, test_size: float = 0.2, seed: int = 42) -> Prepared:
     """Split, fit preprocessing on train rows, add features and weights."""
     split = stratified_split(tx, test_size=test_size, seed=seed)
-    feats = engineer_features(split).join(split.select("transaction_id", "split"), "transaction_id")
+    feats = engineer_features(split, keep=["split"])
     feats.write.parquet(f"{work}/split")
     feats = spread(spark.read.parquet(f"{work}/split"))
     for r in split_report(feats.withColumn("is_fraud", F.col("label") == 1)).collect():
@@ -139,7 +139,7 @@ def logistic_grid_search(
     split = stratified_split(tx, seed=seed)
     train = split.filter(F.col("split") == "train").drop("split")
     folds = stratified_folds(train, k, seed=seed + 1)
-    feats = engineer_features(folds).join(folds.select("transaction_id", "fold"), "transaction_id")
+    feats = engineer_features(folds, keep=["fold"])
     feats.write.parquet(f"{work}/folds")
     feats = spread(spark.read.parquet(f"{work}/folds"))
 

@@ -92,3 +92,23 @@ def test_merge_twice_is_stable(spark, small_dir, tmp_path):
     once = feed_merge.feed_merge_into_facts(spark, feed, transactions(spark, small_dir), str(tmp_path / "a"), str(tmp_path / "qa"))
     twice = feed_merge.feed_merge_into_facts(spark, feed, once, str(tmp_path / "b"), str(tmp_path / "qb"))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_single_scan_aggregates_equal_standalone_queries(spark, scale, tmp_path):
+    root = os.path.join(DATA_DIR, scale)
+    tx = transactions(spark, root)
+    out = str(tmp_path / "processed")
+    publishing.fraud_aggregates_job(spark, tx, out)
+    standalone = {
+        "fraud_by_category": aggregates.fraud_by_category(tx),
+        "fraud_by_country": aggregates.fraud_by_country(tx),
+        "fraud_by_hour": aggregates.fraud_by_hour(tx),
+        "top_fraud_merchants": aggregates.top_fraud_merchants(tx, 20),
+    }
+    from txn_analytics.sources.aggregate_store import read_aggregate
+
+    for name, df in standalone.items():
+        back = read_aggregate(spark, out, name)
+        assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema], name
+        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0, name

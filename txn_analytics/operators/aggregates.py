@@ -33,75 +33,126 @@ def fraud_summary(tx: DataFrame) -> DataFrame:
     ).select("total_rows", "fraud_rows", pct_2dp(F.col("fraud_rows"), F.col("total_rows")).alias("fraud_pct"))
 
 
-def fraud_by_category(tx: DataFrame) -> DataFrame:
-    """Volumes, amounts and fraud rate per category, riskiest first."""
+def group_stats() -> list[Column]:
+    """Per-group statistics every fraud aggregate is formatted from."""
+    return [
+        F.count(F.lit(1)).alias("_rows"),
+        fraud_count().alias("_frauds"),
+        F.sum("amount").alias("_amount"),
+        F.sum(F.when(is_fraud(), F.col("amount"))).alias("_fraud_amount"),
+        F.count("amount").alias("_amounts"),
+    ]
+
+
+def category_from_stats(stats: DataFrame) -> DataFrame:
+    return stats.select(
+        "category",
+        F.col("_rows").alias("total_transactions"),
+        F.col("_frauds").alias("fraud_count"),
+        F.col("_amount").cast("decimal(14,2)").alias("total_amount"),
+        F.coalesce(F.col("_fraud_amount"), F.lit(0)).cast("decimal(14,2)").alias("fraud_amount"),
+        mean_money(F.col("_amount"), F.col("_amounts")).alias("avg_amount"),
+        pct_2dp(F.col("_frauds"), F.col("_rows")).alias("fraud_rate_pct"),
+    ).orderBy(F.desc("fraud_rate_pct"), F.asc("category"))
+
+
+def country_from_stats(stats: DataFrame) -> DataFrame:
+    return stats.select(
+        "country",
+        F.col("_rows").alias("total_transactions"),
+        F.col("_frauds").alias("fraud_count"),
+        F.col("_amount").cast("decimal(14,2)").alias("total_amount"),
+        pct_2dp(F.col("_frauds"), F.col("_rows")).alias("fraud_rate_pct"),
+    ).orderBy(F.desc("fraud_rate_pct"), F.asc("country"))
+
+
+def hour_from_stats(stats: DataFrame) -> DataFrame:
+    return stats.select(
+        F.col("hour_of_day").cast("int").alias("hour_of_day"),
+        F.col("_rows").alias("total_transactions"),
+        F.col("_frauds").alias("fraud_count"),
+        pct_2dp(F.col("_frauds"), F.col("_rows")).alias("fraud_rate_pct"),
+    ).orderBy("hour_of_day")
+
+
+def merchants_from_stats(stats: DataFrame, n: int = 20) -> DataFrame:
+    """Top ``n`` from (merchant, category) statistics; groups without fraud drop out."""
     return (
-        tx.groupBy("category")
-        .agg(
-            F.count(F.lit(1)).alias("total_transactions"),
-            fraud_count().alias("fraud_count"),
-            F.sum("amount").alias("_total"),
-            money_sum(F.when(is_fraud(), F.col("amount"))).alias("fraud_amount"),
-            F.count("amount").alias("_amounts"),
-        )
+        stats.filter(F.col("_frauds") > 0)
         .select(
+            "merchant",
             "category",
-            "total_transactions",
-            "fraud_count",
-            F.col("_total").cast("decimal(14,2)").alias("total_amount"),
-            "fraud_amount",
-            mean_money(F.col("_total"), F.col("_amounts")).alias("avg_amount"),
-            pct_2dp(F.col("fraud_count"), F.col("total_transactions")).alias("fraud_rate_pct"),
+            F.col("_frauds").alias("fraud_count"),
+            F.col("_fraud_amount").cast("decimal(14,2)").alias("fraud_amount"),
+            mean_money(F.col("_fraud_amount"), F.col("_frauds")).alias("avg_fraud_amount"),
         )
-        .orderBy(F.desc("fraud_rate_pct"), F.asc("category"))
+        .orderBy(F.desc("fraud_count"), F.asc("merchant"), F.asc("category"))
+        .limit(n)
     )
 
 
+def fraud_by_category(tx: DataFrame) -> DataFrame:
+    """Volumes, amounts and fraud rate per category, riskiest first."""
+    return category_from_stats(tx.groupBy("category").agg(*group_stats()))
+
+
 def fraud_by_country(tx: DataFrame) -> DataFrame:
     """Volume, amount and fraud rate per country as stored, riskiest first."""
-    return (
-        tx.groupBy("country")
-        .agg(
-            F.count(F.lit(1)).alias("total_transactions"),
-            fraud_count().alias("fraud_count"),
-            F.sum("amount").cast("decimal(14,2)").alias("total_amount"),
-        )
-        .withColumn("fraud_rate_pct", pct_2dp(F.col("fraud_count"), F.col("total_transactions")))
-        .orderBy(F.desc("fraud_rate_pct"), F.asc("country"))
-    )
+    return country_from_stats(tx.groupBy("country").agg(*group_stats()))
 
 
 def fraud_by_hour(tx: DataFrame) -> DataFrame:
     """Volume and fraud rate per hour of the naive timestamp, in hour order."""
-    return (
-        tx.groupBy(F.hour("timestamp").alias("hour_of_day"))
-        .agg(F.count(F.lit(1)).alias("total_transactions"), fraud_count().alias("fraud_count"))
-        .withColumn("fraud_rate_pct", pct_2dp(F.col("fraud_count"), F.col("total_transactions")))
-        .orderBy("hour_of_day")
-    )
+    return hour_from_stats(tx.groupBy(F.hour("timestamp").alias("hour_of_day")).agg(*group_stats()))
 
 
 def top_fraud_merchants(tx: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` (merchant, category) groups with the most frauds.
 
-    Sort and limit plan as a top-k: each task keeps its best ``n`` groups.
+    Only fraud rows are read (the label filter reaches the scan); sort and
+    limit plan as a top-k, where each task keeps its best ``n`` groups.
     """
-    return (
-        tx.filter(F.col("is_fraud"))
-        .groupBy("merchant", "category")
-        .agg(F.count(F.lit(1)).alias("fraud_count"), F.sum("amount").alias("_amount"))
-        .select(
-            "merchant",
-            "category",
-            "fraud_count",
-            F.col("_amount").cast("decimal(14,2)").alias("fraud_amount"),
-            mean_money(F.col("_amount"), F.col("fraud_count")).alias("avg_fraud_amount"),
-        )
-        .orderBy(F.desc("fraud_count"), F.asc("merchant"), F.asc("category"))
-        .limit(n)
+    return merchants_from_stats(tx.filter(F.col("is_fraud")).groupBy("merchant", "category").agg(*group_stats()), n)
+
+
+# Grouping sets of the four published aggregates, and the grouping id Spark
+# gives each (a set bit marks a key column outside the set).
+AGGREGATE_KEYS = ["category", "country", "hour_of_day", "merchant"]
+AGGREGATE_SETS = {
+    "fraud_by_category": (["category"], 0b0111),
+    "fraud_by_country": (["country"], 0b1011),
+    "fraud_by_hour": (["hour_of_day"], 0b1101),
+    "top_fraud_merchants": (["merchant", "category"], 0b0110),
+}
+
+FROM_STATS = {
+    "fraud_by_category": category_from_stats,
+    "fraud_by_country": country_from_stats,
+    "fraud_by_hour": hour_from_stats,
+    "top_fraud_merchants": merchants_from_stats,
+}
+
+
+def aggregate_stats(tx: DataFrame) -> DataFrame:
+    """Statistics of all four aggregates in one scan and one shuffle.
+
+    A grouping-sets aggregation expands each row once per set inside the scan
+    stage, where partial aggregation folds it away; only group rows are shuffled.
+    """
+    keyed = tx.withColumn("hour_of_day", F.hour("timestamp"))
+    return keyed.groupingSets([keys for keys, _ in AGGREGATE_SETS.values()], *AGGREGATE_KEYS).agg(
+        F.grouping_id().alias("_set"), *group_stats()
     )
 
 
+def aggregates_from_stats(stats: DataFrame) -> dict[str, DataFrame]:
+    """The four aggregates, each formatted from its grouping set's rows."""
+    return {
+        name: FROM_STATS[name](stats.filter(F.col("_set") == gid).select(*keys, *[c for c in stats.columns if c.startswith("_") and c != "_set"]))
+        for name, (keys, gid) in AGGREGATE_SETS.items()
+    }
+
+
 def top_risk_countries(country_mart: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` countries with the highest rounded fraud rate; ties by the
     larger total amount, then by country."""

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txn_analytics.functions.exact import pct_2dp
 from txn_analytics.operators import aggregates as agg
 from txn_analytics.schema import MART_KEYS, MART_SOURCES, MART_TYPES
 from txn_analytics.session import new_run_dir, path_exists
@@ -21,23 +22,25 @@ from txn_analytics.sources.tables import transactions
 
 log = logging.getLogger(__name__)
 
-# How each published aggregate is computed from the fact table.
-AGGREGATES = {
-    "fraud_by_category": agg.fraud_by_category,
-    "fraud_by_country": agg.fraud_by_country,
-    "fraud_by_hour": agg.fraud_by_hour,
-    "top_fraud_merchants": lambda tx: agg.top_fraud_merchants(tx, 20),
-}
-
-
 def fraud_aggregates_job(spark: SparkSession, tx: DataFrame, root: str) -> DataFrame:
     """Writes the four aggregates under ``root`` (replacing earlier ones) and
-    returns the rows written per aggregate. Logs total rows, fraud rows and
-    the fraud percentage."""
-    summary = agg.fraud_summary(tx).first()
-    log.info("rows %s, frauds %s, fraud %% %s", summary["total_rows"], summary["fraud_rows"], summary["fraud_pct"])
-    for name in AGGREGATE_NAMES:
-        write_aggregate(AGGREGATES[name](tx), root, name)
+    returns the rows written per aggregate.
+
+    The fact table is scanned once: one grouping-sets aggregation gives every
+    aggregate's group statistics, which are staged (they are small) and then
+    formatted into the four datasets. Total rows, fraud rows and the fraud
+    percentage are logged from the same statistics.
+    """
+    staging = f"{new_run_dir(spark, 'aggregate-stats')}/stats"
+    agg.aggregate_stats(tx).write.mode("overwrite").parquet(staging)
+    stats = spark.read.parquet(staging)
+    hours = stats.filter(F.col("_set") == agg.AGGREGATE_SETS["fraud_by_hour"][1])
+    total = hours.agg(F.sum("_rows").alias("rows"), F.sum("_frauds").alias("frauds")).first()
+    rows, frauds = int(total["rows"] or 0), int(total["frauds"] or 0)
+    pct = hours.sparkSession.range(1).select(pct_2dp(F.lit(frauds), F.lit(rows))).first()[0]
+    log.info("rows %s, frauds %s, fraud %% %s", rows, frauds, pct)
+    for name, df in agg.aggregates_from_stats(stats).items():
+        write_aggregate(df, root, name)
     counts = [(name, read_aggregate(spark, root, name).count()) for name in AGGREGATE_NAMES]
     return spark.createDataFrame(counts, "aggregate string, row_count bigint")
 

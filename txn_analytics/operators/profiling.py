@@ -1,9 +1,8 @@
 """Exploratory profiles of the fact table: class balance, rates by key,
 amount statistics, histograms and box-plot statistics.
 
-Exact quantiles use Spark's ``percentile`` aggregate, whose partial state per
-group is a map from distinct amount to count; with two-decimal money that is
-bounded by the number of distinct amounts, not by the number of rows.
+Exact quantiles come from :mod:`txn_analytics.operators.quantiles`, which
+never holds a whole group's values in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import types as T
 from txn_analytics.functions.exact import cents, integral_div
 from txn_analytics.functions.sizing import small_side
 from txn_analytics.operators.aggregates import fraud_count
+from txn_analytics.operators.quantiles import exact_quantiles
 from txn_analytics.sources.tables import transactions
 
 
@@ -47,21 +47,25 @@ def fraud_rate_by_hour(tx: DataFrame) -> DataFrame:
 
 def describe_amounts(tx: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of amounts, and
-    the first and last timestamp, in one aggregation."""
+    the first and last timestamp.
+
+    The three quartiles (statistics, three numbers) are computed first by the
+    distributed exact-quantile operator; everything else is one aggregation.
+    """
     a = F.col("amount").cast("double")
-    q = F.percentile(a, [0.25, 0.5, 0.75])
+    quart = exact_quantiles(tx, [], F.col("amount"), [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).first()
+    q = {k: (quart[k] if quart else None) for k in ["p25", "p50", "p75"]}
     return tx.agg(
         F.count(a).alias("count"),
         F.avg(a).alias("mean"),
         F.stddev_samp(a).alias("std"),
         F.min(a).alias("min"),
-        q.alias("_q"),
         F.max(a).alias("max"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     ).select(
         "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
+        *[F.lit(q[k]).cast("double").alias(k) for k in ["p25", "p50", "p75"]],
         "max", "first_ts", "last_ts",
     )
 
@@ -111,35 +115,40 @@ def amount_histogram(tx: DataFrame, bins: int = 50) -> DataFrame:
 def amount_box_stats(tx: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier counts of amounts per (category, label).
 
-    Pass one computes the quartiles per group; the group table is joined back
-    (broadcast after a size check, so a hot category never lands in one
-    shuffle partition) to find the whiskers in pass two.
+    Pass one computes the exact quartiles per group; the group table is joined
+    back (broadcast after a size check, so a hot category never lands in one
+    shuffle partition) to find the whiskers and outliers in pass two.
     """
     keys = ["category", "is_fraud"]
     a = F.col("amount").cast("double")
     quart = (
-        tx.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile(a, [0.25, 0.5, 0.75]).alias("_q"))
-        .select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+        exact_quantiles(tx, keys, F.col("amount"), [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+        .drop("n")
         .withColumn("iqr", F.col("q3") - F.col("q1"))
-        .withColumn("_lo", F.col("q1") - F.lit(1.5) * F.col("iqr"))
-        .withColumn("_hi", F.col("q3") + F.lit(1.5) * F.col("iqr"))
     )
-    fences = small_side(quart.select(*[F.col(k).alias(f"_{k}") for k in keys], "_lo", "_hi"))
+    fences = small_side(
+        quart.select(
+            *[F.col(k).alias(f"_{k}") for k in keys],
+            (F.col("q1") - F.lit(1.5) * F.col("iqr")).alias("_lo"),
+            (F.col("q3") + F.lit(1.5) * F.col("iqr")).alias("_hi"),
+            "q1", "median", "q3", "iqr",
+        )
+    )
     cond = [tx[k].eqNullSafe(fences[f"_{k}"]) for k in keys]
-    whiskers = (
-        tx.join(fences, cond, "inner")
-        .groupBy(*keys)
+    return (
+        tx.join(fences, cond, "left")
+        .groupBy(*[tx[k] for k in keys])
         .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.first("q1").alias("q1"),
+            F.first("median").alias("median"),
+            F.first("q3").alias("q3"),
+            F.first("iqr").alias("iqr"),
             F.min(F.when(a >= F.col("_lo"), a)).alias("lower_whisker"),
             F.max(F.when(a <= F.col("_hi"), a)).alias("upper_whisker"),
             F.count_if((a < F.col("_lo")) | (a > F.col("_hi"))).alias("outliers"),
         )
-    )
-    on = [quart[k].eqNullSafe(whiskers[k]) for k in keys]
-    return quart.join(whiskers, on, "inner").select(
-        quart["category"], quart["is_fraud"], "n", "q1", "median", "q3", "iqr",
-        "lower_whisker", "upper_whisker", "outliers",
+        .select(*keys, "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers")
     )
 
 

@@ -160,7 +160,7 @@ def logistic_grid_search(
     def held_out_auc(task):
         c, f = task
         weighted, total, held = prepared[f]
-        lr = models.fit_logistic(weighted, total, c=c, max_iter=1000, tol=1e-6)
+        lr = models.fit_logistic(weighted, total, c=c, max_iter=1000, tol=HOLDOUT_TOL)
         s = models.score(lr, held).select(F.lit("m").alias("model_version"), F.col("label").cast("int").alias("label"), "score")
         return float(c), f, metrics.ranking_quality(s).first()["roc_auc"]
 

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txn_analytics.schema import ALERT_COLUMNS
 from txn_analytics.session import new_run_dir
 from txn_analytics.sources import alert_store
 from txn_analytics.sources.tables import read_table, transactions

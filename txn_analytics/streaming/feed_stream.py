@@ -7,7 +7,9 @@ operators and handled in ``foreachBatch``:
 
 - violating rows go to the quarantine table,
 - per transaction id the valid row with the smallest offset is accepted,
-  unless an earlier batch accepted the id or the fact table already holds it,
+  unless an earlier batch accepted the id or the fact table already holds it
+  (the history is read once per batch, only its id and offset columns, and
+  cut to the batch's ids before any decision),
 - later valid rows of such ids go to the corrections table,
 - accepted rows go to the accepted table, and their per-hour and
   per-category deltas to two delta tables.
@@ -95,25 +97,34 @@ def first_valid_rows(checked: DataFrame) -> DataFrame:
 
 
 def accept_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: FeedStore, known_ids: DataFrame | None) -> None:
-    """One micro-batch of the ingest (see the module docstring)."""
+    """One micro-batch of the ingest (see the module docstring).
+
+    The history (ids accepted by earlier batches, and the fact table's ids) is
+    read once per batch and cut down to the batch's own ids; new ids and
+    corrections are then decided against that small slice.
+    """
     checked = with_violations(conform_transactions(batch, keep=["received_at"])).persist()
+    history = None
     try:
         _write_batch(checked.filter(F.size("reasons") > 0), store.path("quarantine"), batch_id)
+        valid = checked.filter(F.size("reasons") == 0).drop("reasons", "received_at")
         first = first_valid_rows(checked)
         prior = _batches_before(spark, store.path("accepted"), first.schema, batch_id).select("transaction_id", "feed_offset")
         if known_ids is not None:
             prior = prior.unionByName(known_ids.select("transaction_id", F.lit(-1).cast("long").alias("feed_offset")))
-        new = first.join(prior.select("transaction_id"), "transaction_id", "left_anti")
+        history = prior.join(first.select("transaction_id"), "transaction_id", "left_semi").persist()
+        new = first.join(history.select("transaction_id"), "transaction_id", "left_anti")
         _write_batch(new, store.path("accepted"), batch_id)
         fresh = spark.read.parquet(store.path("accepted")).filter(F.col("batch_id") == batch_id).drop("batch_id")
-        seen = prior.unionByName(fresh.select("transaction_id", "feed_offset")).withColumnRenamed("feed_offset", "_first")
-        valid = checked.filter(F.size("reasons") == 0).drop("reasons", "received_at")
+        seen = history.unionByName(fresh.select("transaction_id", "feed_offset")).withColumnRenamed("feed_offset", "_first")
         later = valid.join(seen, "transaction_id", "inner").filter(F.col("feed_offset") > F.col("_first")).drop("_first")
         _write_batch(later, store.path("corrections"), batch_id)
         _write_batch(hourly_delta(fresh), store.path("hourly"), batch_id)
         _write_batch(category_delta(fresh), store.path("category"), batch_id)
     finally:
         checked.unpersist()
+        if history is not None:
+            history.unpersist()
 
 
 def hourly_delta(rows: DataFrame) -> DataFrame:

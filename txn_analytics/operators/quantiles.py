@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txn_analytics.functions.sizing import small_side
 
 # Buckets per doubling of the absolute value.
 BUCKETS_PER_OCTAVE = 64
@@ -54,7 +53,8 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: Column, qs: list[fl
         F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"),
         F.sum("_bc").over(Window.partitionBy(*groups)).alias("_n"),
     )
-    buckets = small_side(buckets)
+    # Joined on (group, bucket): the join's partitioning is the one the
+    # per-bucket window below needs, so the window adds no shuffle.
     cond = [counts["_b"] == buckets["_b"]] + [counts[c].eqNullSafe(buckets[c]) for c in groups]
     within = Window.partitionBy(*[counts[c] for c in groups], counts["_b"]).orderBy(counts["_v"]).rowsBetween(
         Window.unboundedPreceding, -1

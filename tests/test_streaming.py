@@ -64,8 +64,25 @@ def test_restart_gives_same_result(spark, mid_dir, tmp_path):
 def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     feed = read_table(spark, small_dir, "txn_feed")
     store = fs.FeedStore(str(tmp_path / "store"))
-    fs.accept_batch(spark, feed, 0, store, None)
+    touched = fs.first_rows_stream(feed)
+    fs.accept_batch(spark, touched, 0, store, None)
     first = sorted(map(tuple, fs.ingested(spark, store).collect()), key=str)
-    fs.accept_batch(spark, feed, 0, store, None)
+    fs.accept_batch(spark, touched, 0, store, None)
     again = sorted(map(tuple, fs.ingested(spark, store).collect()), key=str)
-    assert first == again
+    assert first == again and len(first) > 0
+
+
+def test_later_batches_only_add_corrections(spark, small_dir, tmp_path):
+    feed = read_table(spark, small_dir, "txn_feed")
+    store = fs.FeedStore(str(tmp_path / "store"))
+    lo, hi = feed.agg(F.min("feed_offset"), F.max("feed_offset")).first()
+    mid = (lo + hi) // 2
+    early = feed.filter(F.col("feed_offset") <= mid)
+    fs.accept_batch(spark, fs.first_rows_stream(early), 0, store, None)
+    # The second trigger sees the state of both halves, as the streaming aggregation would emit it.
+    fs.accept_batch(spark, fs.first_rows_stream(feed), 1, store, None)
+    accepted = fs.ingested(spark, store)
+    assert accepted.count() == accepted.select("transaction_id").distinct().count()
+    whole = fs.FeedStore(str(tmp_path / "whole"))
+    fs.accept_batch(spark, fs.first_rows_stream(feed), 0, whole, None)
+    assert accepted.exceptAll(fs.ingested(spark, whole)).count() == 0

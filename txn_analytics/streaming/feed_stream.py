@@ -2,23 +2,23 @@
 
 The feed is read with ``readStream`` from Parquet files, a bounded number of
 files per trigger, oldest first, so micro-batches follow arrival
-(``feed_offset``) order. Each micro-batch is typed and checked with the batch
-operators and handled in ``foreachBatch``:
-
-- violating rows go to the quarantine table,
-- per transaction id the valid row with the smallest offset is accepted,
-  unless an earlier batch accepted the id or the fact table already holds it
-  (the history is read once per batch, only its id and offset columns, and
-  cut to the batch's ids before any decision),
-- later valid rows of such ids go to the corrections table,
-- accepted rows go to the accepted table, and their per-hour and
-  per-category deltas to two delta tables.
+(``feed_offset``) order. Rows are typed and checked with the batch operators.
+
+Deduplication is Spark's own keyed streaming state: a streaming aggregation
+by transaction id (update mode) keeps, per id, its first valid row (the
+minimum of a struct led by the offset) and the offsets of all its valid rows,
+in the checkpointed state store. Each trigger emits only the ids it touched,
+so a batch costs work in proportion to its own rows, never to the history.
+In ``foreachBatch`` an id is new when its first offset lies above the highest
+offset of earlier batches (kept per batch in a small progress table); that row
+is accepted unless the fact table already holds the id, and the batch's other
+offsets of the id are corrections. Violating rows go to a quarantine table
+through a second query with Spark's exactly-once file sink.
 
 Every table is partitioned by ``batch_id`` and a batch overwrites only its own
 partition, so a batch replayed after a failure rewrites exactly the same rows;
-together with the stream's checkpoint this makes restarts exactly once.
-Results sum the deltas, so a late row counts in its event hour whatever its
-delay.
+with the checkpoints this makes restarts exactly once. Results sum per-batch
+deltas, so a late row counts in its event hour whatever its delay.
 """
 
 from __future__ import annotations
@@ -80,51 +80,54 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _batches_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id``; a replay ignores its own."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+def _earlier_high(spark: SparkSession, store: FeedStore, batch_id: int) -> int:
+    """Highest valid offset seen by batches before ``batch_id`` (-1 if none)."""
+    path = store.path("progress")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path).filter(F.col("batch_id") < batch_id)
-
-
-def first_valid_rows(checked: DataFrame) -> DataFrame:
-    """Per transaction id, the valid row with the smallest offset."""
-    valid = checked.filter(F.size("reasons") == 0)
-    return valid.groupBy("transaction_id").agg(F.min(F.struct("feed_offset", *PAYLOAD)).alias("_r")).select(
-        F.col("_r.feed_offset").alias("feed_offset"), "transaction_id", *[F.col(f"_r.{c}").alias(c) for c in PAYLOAD]
+        return -1
+    high = spark.read.parquet(path).filter(F.col("batch_id") < batch_id).agg(F.max("high")).first()[0]
+    return -1 if high is None else int(high)
+
+
+def first_rows_stream(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation by transaction id over valid rows: the first
+    valid row and the offsets of all valid rows seen so far."""
+    valid = with_violations(conform_transactions(stream)).filter(F.size("reasons") == 0)
+    return valid.groupBy("transaction_id").agg(
+        F.min(F.struct("feed_offset", *PAYLOAD)).alias("first"),
+        F.collect_list("feed_offset").alias("offsets"),
     )
 
 
-def accept_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: FeedStore, known_ids: DataFrame | None) -> None:
-    """One micro-batch of the ingest (see the module docstring).
-
-    The history (ids accepted by earlier batches, and the fact table's ids) is
-    read once per batch and cut down to the batch's own ids; new ids and
-    corrections are then decided against that small slice.
-    """
-    checked = with_violations(conform_transactions(batch, keep=["received_at"])).persist()
-    history = None
+def accept_batch(spark: SparkSession, touched: DataFrame, batch_id: int, store: FeedStore, known_ids: DataFrame | None) -> None:
+    """One trigger's updated ids (see the module docstring)."""
+    touched = touched.persist()
     try:
-        _write_batch(checked.filter(F.size("reasons") > 0), store.path("quarantine"), batch_id)
-        valid = checked.filter(F.size("reasons") == 0).drop("reasons", "received_at")
-        first = first_valid_rows(checked)
-        prior = _batches_before(spark, store.path("accepted"), first.schema, batch_id).select("transaction_id", "feed_offset")
+        high = _earlier_high(spark, store, batch_id)
+        first = touched.select("transaction_id", *[F.col(f"first.{c}").alias(c) for c in ["feed_offset", *PAYLOAD]])
+        new = first.filter(F.col("feed_offset") > high)
+        refused = None
         if known_ids is not None:
-            prior = prior.unionByName(known_ids.select("transaction_id", F.lit(-1).cast("long").alias("feed_offset")))
-        history = prior.join(first.select("transaction_id"), "transaction_id", "left_semi").persist()
-        new = first.join(history.select("transaction_id"), "transaction_id", "left_anti")
-        _write_batch(new, store.path("accepted"), batch_id)
+            ids = known_ids.select("transaction_id")
+            refused = new.join(ids, "transaction_id", "left_semi").select("transaction_id", "feed_offset")
+            new = new.join(ids, "transaction_id", "left_anti")
+        accepted = new.select("feed_offset", "transaction_id", *PAYLOAD)
+        _write_batch(accepted, store.path("accepted"), batch_id)
+        later = touched.select(
+            "transaction_id", F.col("first.feed_offset").alias("_first"), F.explode("offsets").alias("feed_offset")
+        ).filter((F.col("feed_offset") > high) & (F.col("feed_offset") != F.col("_first")))
+        corrections = later.select("transaction_id", "feed_offset")
+        if refused is not None:
+            corrections = corrections.unionByName(refused)
+        _write_batch(corrections, store.path("corrections"), batch_id)
         fresh = spark.read.parquet(store.path("accepted")).filter(F.col("batch_id") == batch_id).drop("batch_id")
-        seen = history.unionByName(fresh.select("transaction_id", "feed_offset")).withColumnRenamed("feed_offset", "_first")
-        later = valid.join(seen, "transaction_id", "inner").filter(F.col("feed_offset") > F.col("_first")).drop("_first")
-        _write_batch(later, store.path("corrections"), batch_id)
         _write_batch(hourly_delta(fresh), store.path("hourly"), batch_id)
         _write_batch(category_delta(fresh), store.path("category"), batch_id)
+        top = touched.select(F.explode("offsets").alias("o")).agg(F.max("o")).first()[0]
+        progress = spark.createDataFrame([(max(high, -1 if top is None else int(top)),)], "high long")
+        _write_batch(progress, store.path("progress"), batch_id)
     finally:
-        checked.unpersist()
-        if history is not None:
-            history.unpersist()
+        touched.unpersist()
 
 
 def hourly_delta(rows: DataFrame) -> DataFrame:
@@ -147,14 +150,29 @@ def category_delta(rows: DataFrame) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, store: FeedStore, known_ids: DataFrame | None = None) -> None:
-    """Consumes everything available, then stops; a rerun resumes from the checkpoint."""
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: accept_batch(spark, df, bid, store, known_ids))
+    """Consumes everything available, then stops; a rerun resumes from the checkpoints.
+
+    Two queries share the source: the deduplicating aggregation with its
+    ``foreachBatch`` writer, and the quarantine of violating rows.
+    """
+    bad = with_violations(conform_transactions(stream, keep=["received_at"])).filter(F.size("reasons") > 0)
+    quarantine = (
+        bad.writeStream.format("parquet")
+        .option("path", store.path("quarantine"))
+        .option("checkpointLocation", store.path("_checkpoint_quarantine"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    ingest = (
+        first_rows_stream(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: accept_batch(spark, df, bid, store, known_ids))
         .option("checkpointLocation", store.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    quarantine.awaitTermination()
+    ingest.awaitTermination()
 
 
 def ingested(spark: SparkSession, store: FeedStore) -> DataFrame:

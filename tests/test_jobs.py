@@ -112,3 +112,22 @@ def test_single_scan_aggregates_equal_standalone_queries(spark, scale, tmp_path)
         back = read_aggregate(spark, out, name)
         assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema], name
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0, name
+
+
+def test_alert_moving_to_another_card_leaves_no_copy(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from txn_analytics.sources.alert_store import ALERT_SCHEMA
+
+    day, card = str(tmp_path / "day"), str(tmp_path / "card")
+    ts = dt.datetime(2025, 1, 2, 3, 4, 5)
+    # Made-up alerts: one alert, then the same key under another card.
+    first = [(ts.date(), ts, "TXN-1", "CARD-A", Decimal("1.00"), "EUR", "Shop", "tech", "FR", 0.95)]
+    moved = [(ts.date(), ts, "TXN-1", "CARD-B", Decimal("1.00"), "EUR", "Shop", "tech", "FR", 0.5)]
+    alert_store.upsert_alerts(spark, spark.createDataFrame(first, ALERT_SCHEMA), day, card, str(tmp_path / "s1"))
+    alert_store.upsert_alerts(spark, spark.createDataFrame(moved, ALERT_SCHEMA), day, card, str(tmp_path / "s2"))
+    rows = alert_store.read_by_card(spark, card).collect()
+    assert [(r.card_id, r.fraud_score) for r in rows] == [("CARD-B", 0.5)]
+    assert alert_store.alerts_for_card(spark, card, "CARD-A").count() == 0
+    assert alert_store.read_by_day(spark, day).count() == 1

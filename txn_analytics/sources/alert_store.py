@@ -84,6 +84,19 @@ def write_by_card(alerts: DataFrame, path: str, mode: str = "overwrite", buckets
     _write(rows, path, "card_bucket", [F.asc("card_id"), *_newest_first()], mode)
 
 
+def _write_static(rows: DataFrame, path: str) -> None:
+    """Replace the whole by-card table at ``path`` (every bucket)."""
+    order = [F.asc("card_id"), *_newest_first()]
+    (
+        rows.repartitionByRange(F.col("card_bucket"), *order)
+        .sortWithinPartitions(F.col("card_bucket"), *order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("card_bucket")
+        .parquet(path)
+    )
+
+
 def read_by_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_by_day_schema()).parquet(path).select(*ALERT_COLUMNS)
 
@@ -151,6 +164,19 @@ def upsert_alerts(
         keys.select("alert_timestamp", "transaction_id"), ["alert_timestamp", "transaction_id"], "left_anti"
     )
     kept_cards.select(*BY_CARD_COLUMNS).unionByName(new.select(*BY_CARD_COLUMNS)).write.parquet(f"{staging}/by_card")
+    merged_buckets = spark.read.parquet(f"{staging}/by_card").select(
+        card_bucket(F.col("card_id"), buckets).alias("card_bucket")
+    ).distinct()
+    emptied = touched_buckets.join(merged_buckets, "card_bucket", "left_anti").limit(1).count() > 0
+    if emptied:
+        # A replaced alert moved to another card and left its old bucket empty;
+        # dynamic overwrite cannot empty a partition, so the copy is rewritten whole.
+        whole = card.join(keys.select("alert_timestamp", "transaction_id"), ["alert_timestamp", "transaction_id"], "left_anti")
+        whole.select(*BY_CARD_COLUMNS).unionByName(new.select(*BY_CARD_COLUMNS)).write.parquet(f"{staging}/by_card_whole")
 
     write_by_day(spark.read.parquet(f"{staging}/by_day"), day_path, mode="overwrite")
-    write_by_card(spark.read.parquet(f"{staging}/by_card"), card_path, mode="overwrite", buckets=buckets)
+    if emptied:
+        rows = spark.read.parquet(f"{staging}/by_card_whole").withColumn("card_bucket", card_bucket(F.col("card_id"), buckets))
+        _write_static(rows, card_path)
+    else:
+        write_by_card(spark.read.parquet(f"{staging}/by_card"), card_path, mode="overwrite", buckets=buckets)

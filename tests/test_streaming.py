@@ -86,3 +86,15 @@ def test_later_batches_only_add_corrections(spark, small_dir, tmp_path):
     whole = fs.FeedStore(str(tmp_path / "whole"))
     fs.accept_batch(spark, fs.first_rows_stream(feed), 0, whole, None)
     assert accepted.exceptAll(fs.ingested(spark, whole)).count() == 0
+
+
+@pytest.mark.parametrize("tz", ["UTC", "America/New_York"])
+def test_hour_start_ignores_session_zone(spark, tz):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", tz)
+    try:
+        # 02:30 on the day New York skips that hour: a naive time must stay in hour 2.
+        df = spark.range(1).select(F.lit("2025-03-09 02:30:15").cast("timestamp_ntz").alias("t"))
+        assert str(df.select(fs.hour_start(F.col("t"))).first()[0]) == "2025-03-09 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

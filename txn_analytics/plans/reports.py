@@ -24,8 +24,14 @@ def _long(section: str, df: DataFrame, key: Column, metrics: list[str]) -> DataF
 
 def eda_report(tx: DataFrame) -> DataFrame:
     """All exploratory profiles as (section, key, metric, value) rows."""
-    describe = profiling.describe_amounts(tx).withColumn("first_ts", F.unix_micros(F.col("first_ts").cast("timestamp")) / 1e6).withColumn(
-        "last_ts", F.unix_micros(F.col("last_ts").cast("timestamp")) / 1e6
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def seconds(c: str) -> Column:
+        # Naive timestamps as seconds since 1970-01-01, whatever the session time zone.
+        return F.timestamp_diff("MICROSECOND", epoch, F.col(c)) / 1e6
+
+    describe = profiling.describe_amounts(tx).withColumn("first_ts", seconds("first_ts")).withColumn(
+        "last_ts", seconds("last_ts")
     )
     parts = [
         _long("class_balance", profiling.class_balance(tx), F.col("is_fraud"), ["rows", "share_pct"]),

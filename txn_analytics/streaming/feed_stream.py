@@ -130,9 +130,15 @@ def accept_batch(spark: SparkSession, touched: DataFrame, batch_id: int, store:
         touched.unpersist()
 
 
+def hour_start(ts):
+    """A naive timestamp truncated to its hour, built from its own fields so no
+    session time zone (or its daylight-saving gaps) can shift it."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_delta(rows: DataFrame) -> DataFrame:
     fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
-    return rows.groupBy(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start")).agg(
+    return rows.groupBy(hour_start(F.col("timestamp")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(fraud).alias("frauds"),
         F.sum("amount").alias("amount"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txn_analytics.functions.naive_time import seconds_between
 from txn_analytics.functions.parsing import empty_to_null, parse_amount, parse_label, parse_timestamp
 from txn_analytics.schema import TRANSACTION_COLUMNS
 from txn_analytics.session import new_run_dir
@@ -138,7 +139,7 @@ def feed_lateness_report(feed: DataFrame) -> DataFrame:
     """Per event date: rows, rows over an hour and over a day late, the
     largest delay in seconds, and rows received before their event time."""
     ts = parse_timestamp(F.col("timestamp"))
-    delay = F.timestamp_diff("MICROSECOND", ts, F.col("received_at")) / F.lit(1e6)
+    delay = seconds_between(ts, F.col("received_at"))
     return (
         feed.select(ts.alias("ts"), delay.alias("delay"))
         .filter(F.col("ts").isNotNull())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txn_analytics.functions.naive_time import epoch_micros
 from txn_analytics.operators import profiling
 from txn_analytics.sources.tables import transactions
 
@@ -24,11 +25,8 @@ def _long(section: str, df: DataFrame, key: Column, metrics: list[str]) -> DataF
 
 def eda_report(tx: DataFrame) -> DataFrame:
     """All exploratory profiles as (section, key, metric, value) rows."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
     def seconds(c: str) -> Column:
-        # Naive timestamps as seconds since 1970-01-01, whatever the session time zone.
-        return F.timestamp_diff("MICROSECOND", epoch, F.col(c)) / 1e6
+        return epoch_micros(F.col(c)) / 1e6
 
     describe = profiling.describe_amounts(tx).withColumn("first_ts", seconds("first_ts")).withColumn(
         "last_ts", seconds("last_ts")

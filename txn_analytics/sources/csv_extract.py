@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txn_analytics.functions.naive_time import iso_seconds
 from txn_analytics.functions.csvline import field_value, quote_field, raw_fields, strip_cr
 from txn_analytics.operators.validation import typed_columns
 from txn_analytics.schema import CSV_HEADER, RAW_TRANSACTIONS_SCHEMA, TRANSACTION_COLUMNS, TRANSACTIONS_SCHEMA
@@ -159,7 +160,7 @@ def format_transaction_lines(tx: DataFrame) -> DataFrame:
     label = F.when(F.col("is_fraud"), "True").when(~F.col("is_fraud"), "False").otherwise("")
     fields = [
         text("transaction_id"),
-        F.coalesce(F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss"), F.lit("")),
+        F.coalesce(iso_seconds(F.col("timestamp")), F.lit("")),
         text("card_id"),
         F.coalesce(F.col("amount").cast("string"), F.lit("")),
         text("currency"),

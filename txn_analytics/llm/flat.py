@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 60_000  # so that a place in a slice fits 16 bits
 
 
 def slices(texts: Sequence[str | None], limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
@@ -18,7 +19,7 @@ def slices(texts: Sequence[str | None], limit: int = SLICE_BYTES) -> Iterator[li
     held, size = [], 0
     for text in texts:
         data = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
-        if held and size + len(data) > limit:
+        if held and (size + len(data) > limit or len(held) == SLICE_TEXTS):
             yield held
             held, size = [], 0
         held.append(data)

@@ -30,62 +30,28 @@ def test_matches_reference_sql(spark, run, sql, scale):
     assert_matches(run(spark, root), sql, root)
 
 
-def _land(spark, feed, folder, parts):
-    """Write feed rows with offsets in the given quarter ranges as separate files."""
-    lo, hi = feed.agg(F.min("feed_offset"), F.max("feed_offset")).first()
-    step = (hi - lo) // 4 + 1
-    for q in parts:
-        chunk = feed.filter((F.col("feed_offset") >= lo + q * step) & (F.col("feed_offset") < lo + (q + 1) * step))
-        chunk.coalesce(1).write.parquet(f"{folder}/tmp{q}")
-        name = [f for f in os.listdir(f"{folder}/tmp{q}") if f.endswith(".parquet")][0]
-        os.rename(f"{folder}/tmp{q}/{name}", f"{folder}/part{q}.parquet")
-
-
-def test_restart_gives_same_result(spark, mid_dir, tmp_path):
-    feed = read_table(spark, mid_dir, "txn_feed")
-    landing = str(tmp_path / "landing")
-    os.makedirs(landing)
-    store = fs.FeedStore(str(tmp_path / "store"))
-    known = transactions(spark, mid_dir).select("transaction_id")
-    _land(spark, feed, landing, [0, 1])
-    fs.run_ingest(spark, fs.feed_stream(spark, landing), store, known)
-    _land(spark, feed, landing, [2, 3])
-    fs.run_ingest(spark, fs.feed_stream(spark, landing), store, known)
-    batches = spark.read.parquet(store.path("accepted")).select("batch_id").distinct().count()
-    assert batches == 4
-    got = [tuple(r) for r in fs.ingested(spark, store).collect()]
+def _land(feed, folder, part):
+    """Append every fourth offset of the feed, from ``part`` on, so that the files' offsets interleave."""
+    feed.filter(F.col("feed_offset") % 4 == part).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_interleaved_files_and_restarts_lose_nothing(spark, mid_dir, tmp_path):
+    feed, facts = read_table(spark, mid_dir, "txn_feed"), transactions(spark, mid_dir)
+    root, store = str(tmp_path / "tables"), fs.FeedStore(str(tmp_path / "store"))
+    landing = f"{root}/txn_feed.parquet"
+    for part in (2, 0, 3, 1):
+        _land(feed, landing, part)
+        fs.run_ingest(spark, fs.feed_stream(spark, landing), store)
     _, want = duckdb_rows(jobs.FEED_STREAM_INGEST_SQL, mid_dir)
-    left, right = normalise(got), normalise(want)
+    left, right = normalise([tuple(r) for r in fs.ingested(spark, store, facts).collect()]), normalise(want)
     assert len(left) == len(right) and all(same_row(a, b) for a, b in zip(left, right))
-    hourly = [tuple(r) for r in fs.hourly_fraud_counts(spark, store).collect()]
-    assert sum(r[1] for r in hourly) >= len(got)
-
-
-def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
-    feed = read_table(spark, small_dir, "txn_feed")
-    store = fs.FeedStore(str(tmp_path / "store"))
-    touched = fs.first_rows_stream(feed)
-    fs.accept_batch(spark, touched, 0, store, None)
-    first = sorted(map(tuple, fs.ingested(spark, store).collect()), key=str)
-    fs.accept_batch(spark, touched, 0, store, None)
-    again = sorted(map(tuple, fs.ingested(spark, store).collect()), key=str)
-    assert first == again and len(first) > 0
-
-
-def test_later_batches_only_add_corrections(spark, small_dir, tmp_path):
-    feed = read_table(spark, small_dir, "txn_feed")
-    store = fs.FeedStore(str(tmp_path / "store"))
-    lo, hi = feed.agg(F.min("feed_offset"), F.max("feed_offset")).first()
-    mid = (lo + hi) // 2
-    early = feed.filter(F.col("feed_offset") <= mid)
-    fs.accept_batch(spark, fs.first_rows_stream(early), 0, store, None)
-    # The second trigger sees the state of both halves, as the streaming aggregation would emit it.
-    fs.accept_batch(spark, fs.first_rows_stream(feed), 1, store, None)
-    accepted = fs.ingested(spark, store)
-    assert accepted.count() == accepted.select("transaction_id").distinct().count()
-    whole = fs.FeedStore(str(tmp_path / "whole"))
-    fs.accept_batch(spark, fs.first_rows_stream(feed), 0, whole, None)
-    assert accepted.exceptAll(fs.ingested(spark, whole)).count() == 0
+    corrections = fs.corrections(spark, store, facts)
+    assert corrections.columns == fs.valid_rows(spark, store).columns
+    assert corrections.count() == fs.valid_rows(spark, store).count() - len(left) > 0
+    assert fs.facts_with_feed(spark, store, facts).count() == facts.count() + len(left)
+    # The same feed as a folder table gives the same totals as its single file.
+    same = jobs.run_stream_hourly_fraud_counts(spark, root).exceptAll(jobs.run_stream_hourly_fraud_counts(spark, mid_dir))
+    assert same.count() == 0
 
 
 @pytest.mark.parametrize("tz", ["UTC", "America/New_York"])

@@ -11,10 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: quoted with doubled inner quotes, or unquoted without commas and quotes.
-FIELD_PATTERN = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive repeats keep no places to return to, so a field may have any length.
+FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^,"]*+'
 
 # A whole line, with a comma put in front so that every field follows a comma.
-LINE_PATTERN = rf"^(?:,(?:{FIELD_PATTERN}))+$"
+LINE_PATTERN = rf"^(?:,(?:{FIELD_PATTERN}))++\z"
 
 # One field with the comma in front of it; group 1 is the field's raw text.
 FIELD_MATCH_PATTERN = rf",({FIELD_PATTERN})"
@@ -22,7 +23,7 @@ FIELD_MATCH_PATTERN = rf",({FIELD_PATTERN})"
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def raw_fields(line: Column) -> Column:

@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp text: date, 'T' or a space, time, whole seconds.
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})$"
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})\z"
 
 # Accepted amount text: optional minus, digits, optionally one or two decimals.
-AMOUNT_PATTERN = r"^-?\d+(\.\d{1,2})?$"
+AMOUNT_PATTERN = r"^-?\d+(\.\d{1,2})?\z"
 
 # Label spellings, compared after lower-casing.
 TRUE_LABELS = ["true", "1"]

@@ -29,15 +29,17 @@ log = logging.getLogger(__name__)
 MODEL_NAMES = ["logistic_regression", "random_forest"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Training input in at least as many partitions as the cluster has cores.
+# Partitions of the training rows; raise it with the size of the training set.
+TRAINING_PARTITIONS = 32
 
-    Iterative fits run one task per partition and pass; a small table read
-    from a single file would otherwise train on one core. Large inputs already
-    arrive in many partitions and are left alone.
+
+def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Training input dealt out by its values into a fixed number of ordered partitions.
+
+    Bootstrap samples depend on the partitions, so the same rows give the same
+    forest on any cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
 @dataclass
@@ -63,15 +65,9 @@ def prepare(spark: SparkSession, tx: DataFrame, work: str, test_size: float = 0.
     return Prepared(weighted, test, prep, total)
 
 
-# Convergence tolerance of logistic fits judged only by hold-out ranking: at
-# 1e-6 the fit takes about half the iterations of 1e-8 and the test AUC agrees
-# to 1e-5.
-HOLDOUT_TOL = 1e-6
-
-
 def fit_both(p: Prepared, work: str | None = None, trees: int = 200, seed: int = 42):
     """Fits the logistic model and the forest; saves them under ``work``."""
-    lr = models.fit_logistic(p.train, p.total_weight, max_iter=1000, tol=HOLDOUT_TOL)
+    lr = models.fit_logistic(p.train, p.total_weight, max_iter=1000)
     rf = models.fit_forest(p.train, trees=trees, seed=seed)
     if work:
         lr.write().overwrite().save(f"{work}/models/logistic_regression")
@@ -160,7 +156,7 @@ def logistic_grid_search(
     def held_out_auc(task):
         c, f = task
         weighted, total, held = prepared[f]
-        lr = models.fit_logistic(weighted, total, c=c, max_iter=1000, tol=HOLDOUT_TOL)
+        lr = models.fit_logistic(weighted, total, c=c, max_iter=1000)
         s = models.score(lr, held).select(F.lit("m").alias("model_version"), F.col("label").cast("int").alias("label"), "score")
         return float(c), f, metrics.ranking_quality(s).first()["roc_auc"]
 

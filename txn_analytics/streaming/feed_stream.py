@@ -1,24 +1,14 @@
 """Streaming ingest of the raw transaction feed.
 
 The feed is read with ``readStream`` from Parquet files, a bounded number of
-files per trigger, oldest first, so micro-batches follow arrival
-(``feed_offset``) order. Rows are typed and checked with the batch operators.
-
-Deduplication is Spark's own keyed streaming state: a streaming aggregation
-by transaction id (update mode) keeps, per id, its first valid row (the
-minimum of a struct led by the offset) and the offsets of all its valid rows,
-in the checkpointed state store. Each trigger emits only the ids it touched,
-so a batch costs work in proportion to its own rows, never to the history.
-In ``foreachBatch`` an id is new when its first offset lies above the highest
-offset of earlier batches (kept per batch in a small progress table); that row
-is accepted unless the fact table already holds the id, and the batch's other
-offsets of the id are corrections. Violating rows go to a quarantine table
-through a second query with Spark's exactly-once file sink.
-
-Every table is partitioned by ``batch_id`` and a batch overwrites only its own
-partition, so a batch replayed after a failure rewrites exactly the same rows;
-with the checkpoints this makes restarts exactly once. Results sum per-batch
-deltas, so a late row counts in its event hour whatever its delay.
+files per trigger. Rows are typed and checked with the batch operators; valid rows
+and violating rows go to a table each through Spark's exactly-once file sink, so
+a restart neither loses nor repeats a row.
+
+What was accepted follows from the table of valid rows alone: of each transaction
+id the row with the smallest offset, unless the fact table already held the id.
+All other valid rows are corrections. The result is the same however the rows are
+spread over files and in whatever order the files arrive.
 """
 
 from __future__ import annotations
@@ -34,7 +24,6 @@ from txn_analytics.functions.exact import pct_2dp
 from txn_analytics.operators.alerts import as_alerts
 from txn_analytics.operators.validation import ROW_RULES, conform_transactions, with_violations
 from txn_analytics.schema import ALERT_COLUMNS, ALERT_DAY_KEY, TRANSACTION_COLUMNS
-from txn_analytics.session import path_exists
 from txn_analytics.sources import alert_store
 
 FEED_SCHEMA = T.StructType(
@@ -80,54 +69,29 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _earlier_high(spark: SparkSession, store: FeedStore, batch_id: int) -> int:
-    """Highest valid offset seen by batches before ``batch_id`` (-1 if none)."""
-    path = store.path("progress")
-    if not path_exists(spark, path):
-        return -1
-    high = spark.read.parquet(path).filter(F.col("batch_id") < batch_id).agg(F.max("high")).first()[0]
-    return -1 if high is None else int(high)
+def valid_rows(spark: SparkSession, store: FeedStore) -> DataFrame:
+    """Every valid row of the feed so far."""
+    return spark.read.parquet(store.path("valid"))
 
 
-def first_rows_stream(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation by transaction id over valid rows: the first
-    valid row and the offsets of all valid rows seen so far."""
-    valid = with_violations(conform_transactions(stream)).filter(F.size("reasons") == 0)
-    return valid.groupBy("transaction_id").agg(
-        F.min(F.struct("feed_offset", *PAYLOAD)).alias("first"),
-        F.collect_list("feed_offset").alias("offsets"),
-    )
+def ingested(spark: SparkSession, store: FeedStore, known_ids: DataFrame | None = None) -> DataFrame:
+    """Rows to append to the fact table: the first valid row of each id that is not in ``known_ids``."""
+    first = valid_rows(spark, store).groupBy("transaction_id").agg(F.min(F.struct("feed_offset", *PAYLOAD)).alias("first"))
+    if known_ids is not None:
+        first = first.join(known_ids.select("transaction_id"), "transaction_id", "left_anti")
+    return first.select(F.col("first.feed_offset").alias("feed_offset"), "transaction_id", *[F.col(f"first.{c}").alias(c) for c in PAYLOAD])
+
+
+def corrections(spark: SparkSession, store: FeedStore, known_ids: DataFrame | None = None) -> DataFrame:
+    """Valid rows, with all their columns, of ids that an earlier row or the fact table already had."""
+    accepted = ingested(spark, store, known_ids).select("transaction_id", "feed_offset")
+    later = valid_rows(spark, store).join(accepted, ["transaction_id", "feed_offset"], "left_anti")
+    return later.select("feed_offset", *TRANSACTION_COLUMNS)
 
 
-def accept_batch(spark: SparkSession, touched: DataFrame, batch_id: int, store: FeedStore, known_ids: DataFrame | None) -> None:
-    """One trigger's updated ids (see the module docstring)."""
-    touched = touched.persist()
-    try:
-        high = _earlier_high(spark, store, batch_id)
-        first = touched.select("transaction_id", *[F.col(f"first.{c}").alias(c) for c in ["feed_offset", *PAYLOAD]])
-        new = first.filter(F.col("feed_offset") > high)
-        refused = None
-        if known_ids is not None:
-            ids = known_ids.select("transaction_id")
-            refused = new.join(ids, "transaction_id", "left_semi").select("transaction_id", "feed_offset")
-            new = new.join(ids, "transaction_id", "left_anti")
-        accepted = new.select("feed_offset", "transaction_id", *PAYLOAD)
-        _write_batch(accepted, store.path("accepted"), batch_id)
-        later = touched.select(
-            "transaction_id", F.col("first.feed_offset").alias("_first"), F.explode("offsets").alias("feed_offset")
-        ).filter((F.col("feed_offset") > high) & (F.col("feed_offset") != F.col("_first")))
-        corrections = later.select("transaction_id", "feed_offset")
-        if refused is not None:
-            corrections = corrections.unionByName(refused)
-        _write_batch(corrections, store.path("corrections"), batch_id)
-        fresh = spark.read.parquet(store.path("accepted")).filter(F.col("batch_id") == batch_id).drop("batch_id")
-        _write_batch(hourly_delta(fresh), store.path("hourly"), batch_id)
-        _write_batch(category_delta(fresh), store.path("category"), batch_id)
-        top = touched.select(F.explode("offsets").alias("o")).agg(F.max("o")).first()[0]
-        progress = spark.createDataFrame([(max(high, -1 if top is None else int(top)),)], "high long")
-        _write_batch(progress, store.path("progress"), batch_id)
-    finally:
-        touched.unpersist()
+def facts_with_feed(spark: SparkSession, store: FeedStore, facts: DataFrame) -> DataFrame:
+    """The fact table with the accepted rows appended."""
+    return facts.unionByName(ingested(spark, store, facts).select(*TRANSACTION_COLUMNS))
 
 
 def hour_start(ts):
@@ -136,7 +100,7 @@ def hour_start(ts):
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def hourly_delta(rows: DataFrame) -> DataFrame:
+def by_hour(rows: DataFrame) -> DataFrame:
     fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
     return rows.groupBy(hour_start(F.col("timestamp")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -146,7 +110,7 @@ def hourly_delta(rows: DataFrame) -> DataFrame:
     )
 
 
-def category_delta(rows: DataFrame) -> DataFrame:
+def by_category(rows: DataFrame) -> DataFrame:
     fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
     return rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("total_transactions"),
@@ -155,62 +119,41 @@ def category_delta(rows: DataFrame) -> DataFrame:
     )
 
 
-def run_ingest(spark: SparkSession, stream: DataFrame, store: FeedStore, known_ids: DataFrame | None = None) -> None:
-    """Consumes everything available, then stops; a rerun resumes from the checkpoints.
-
-    Two queries share the source: the deduplicating aggregation with its
-    ``foreachBatch`` writer, and the quarantine of violating rows.
-    """
-    bad = with_violations(conform_transactions(stream, keep=["received_at"])).filter(F.size("reasons") > 0)
-    quarantine = (
-        bad.writeStream.format("parquet")
-        .option("path", store.path("quarantine"))
-        .option("checkpointLocation", store.path("_checkpoint_quarantine"))
+def run_ingest(spark: SparkSession, stream: DataFrame, store: FeedStore) -> None:
+    """Consumes everything available, then stops; a rerun resumes from the checkpoints."""
+    checked = with_violations(conform_transactions(stream, keep=["received_at"]))
+    sinks = {
+        "quarantine": checked.filter(F.size("reasons") > 0),
+        "valid": checked.filter(F.size("reasons") == 0).select("feed_offset", *TRANSACTION_COLUMNS),
+    }
+    queries = [
+        rows.writeStream.format("parquet")
+        .option("path", store.path(name))
+        .option("checkpointLocation", store.path(f"_checkpoint_{name}"))
         .trigger(availableNow=True)
         .start()
-    )
-    ingest = (
-        first_rows_stream(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: accept_batch(spark, df, bid, store, known_ids))
-        .option("checkpointLocation", store.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    quarantine.awaitTermination()
-    ingest.awaitTermination()
-
-
-def ingested(spark: SparkSession, store: FeedStore) -> DataFrame:
-    """Rows appended to the fact table: one per accepted transaction id."""
-    return spark.read.parquet(store.path("accepted")).select("feed_offset", *TRANSACTION_COLUMNS)
+        for name, rows in sinks.items()
+    ]
+    for query in queries:
+        query.awaitTermination()
 
 
 def hourly_fraud_counts(spark: SparkSession, store: FeedStore) -> DataFrame:
-    """Accepted rows, frauds and amounts per event hour, over all batches."""
-    return (
-        spark.read.parquet(store.path("hourly"))
-        .groupBy("window_start")
-        .agg(
-            F.sum("rows").cast("long").alias("rows"),
-            F.sum("frauds").cast("long").alias("frauds"),
-            F.sum("amount").cast("decimal(18,2)").alias("amount"),
-            F.coalesce(F.sum("fraud_amount"), F.lit(0)).cast("decimal(18,2)").alias("fraud_amount"),
-        )
-        .orderBy("window_start")
-    )
+    """Accepted rows, frauds and amounts per event hour."""
+    return by_hour(ingested(spark, store)).select(
+        "window_start",
+        "rows",
+        "frauds",
+        F.col("amount").cast("decimal(18,2)").alias("amount"),
+        F.coalesce("fraud_amount", F.lit(0)).cast("decimal(18,2)").alias("fraud_amount"),
+    ).orderBy("window_start")
 
 
 def category_totals(spark: SparkSession, store: FeedStore) -> DataFrame:
-    """Running per-category totals of accepted rows, over all batches."""
+    """Per-category totals of accepted rows."""
     return (
-        spark.read.parquet(store.path("category"))
-        .groupBy("category")
-        .agg(
-            F.sum("total_transactions").cast("long").alias("total_transactions"),
-            F.sum("fraud_count").cast("long").alias("fraud_count"),
-            F.sum("total_amount").cast("decimal(18,2)").alias("total_amount"),
-        )
+        by_category(ingested(spark, store))
+        .withColumn("total_amount", F.col("total_amount").cast("decimal(18,2)"))
         .withColumn("fraud_rate_pct", pct_2dp(F.col("fraud_count"), F.col("total_transactions")))
     )
 

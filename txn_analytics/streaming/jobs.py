@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txn_analytics.operators.validation import FEED_VIOLATIONS_SQL, VALID_FEED_SQL
-from txn_analytics.session import new_run_dir
+from txn_analytics.session import is_folder, new_run_dir
 from txn_analytics.sources import alert_store
 from txn_analytics.sources.tables import table_path, transactions
 from txn_analytics.streaming import feed_stream as fs
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
-    """The ``txn_feed`` table under ``root`` read as a stream."""
-    folder = table_path(root, "txn_feed").rsplit("/", 1)[0]
-    return fs.feed_stream(spark, folder, glob="txn_feed.parquet")
+    """The ``txn_feed`` table under ``root``, one file or a folder of files, read as a stream."""
+    path = table_path(root, "txn_feed")
+    if is_folder(spark, path):
+        return fs.feed_stream(spark, path)
+    folder, name = path.rsplit("/", 1)
+    return fs.feed_stream(spark, folder, glob=name)
 
 
 def run_feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     store = fs.FeedStore(new_run_dir(spark, "feed-ingest"))
-    fs.run_ingest(spark, _feed(spark, root), store, transactions(spark, root).select("transaction_id"))
-    return fs.ingested(spark, store)
+    fs.run_ingest(spark, _feed(spark, root), store)
+    return fs.ingested(spark, store, transactions(spark, root))
 
 
 def run_stream_hourly_fraud_counts(spark: SparkSession, root: str) -> DataFrame:

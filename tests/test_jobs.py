@@ -131,3 +131,30 @@ def test_alert_moving_to_another_card_leaves_no_copy(spark, tmp_path):
     assert [(r.card_id, r.fraud_score) for r in rows] == [("CARD-B", 0.5)]
     assert alert_store.alerts_for_card(spark, card, "CARD-A").count() == 0
     assert alert_store.read_by_day(spark, day).count() == 1
+
+
+def test_overflowing_mart_is_left_alone(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from txn_analytics.schema import TRANSACTIONS_SCHEMA
+
+    def publish(amount, rows, run):
+        # Made-up transactions: one fraud and many legitimate ones of the same amount.
+        when = dt.datetime(2025, 1, 2, 3, 4, 5)
+        tx = spark.createDataFrame(
+            [(f"TXN-{i}", when, "CARD-A", Decimal("5.00") if i == 0 else Decimal(amount), "EUR", f"Shop {run}", "tech", "FR", None, i == 0)
+             for i in range(rows)],
+            TRANSACTIONS_SCHEMA,
+        )
+        publishing.fraud_aggregates_job(spark, tx, str(tmp_path / run))
+        return {r.mart: r.row_count for r in publishing.publish_marts(spark, str(tmp_path / run), marts).collect()}
+
+    marts = str(tmp_path / "marts")
+    publish("1.00", 3, "first")
+    assert set(publish("9999999999.99", 120, "second").values()) == {1}
+    total = {m: spark.read.parquet(f"{marts}/mart_{m}").first() for m in aggregates.AGGREGATE_SETS}
+    assert total["fraud_by_category"].total_transactions == 3
+    assert total["fraud_by_country"].total_transactions == 3
+    assert total["fraud_by_hour"].total_transactions == 120
+    assert total["top_fraud_merchants"].merchant == "Shop second"

@@ -9,11 +9,14 @@ value.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_analytics.functions.exact import mean_money, money_sum, pct_2dp
 from txn_analytics.functions.sizing import small_side
+from txn_analytics.schema import AGGREGATE_TYPES
 from txn_analytics.sources.tables import transactions
 
 
@@ -44,14 +47,23 @@ def group_stats() -> list[Column]:
     ]
 
 
+# Averages before they are fitted to a column's declared type.
+WIDE_MEAN = "decimal(20,2)"
+
+
+def with_declared_types(aggregate: DataFrame, name: str) -> DataFrame:
+    """Aggregate ``name`` cast to its declared types; a value that does not fit raises."""
+    return aggregate.select(*[F.col(c).cast(t).alias(c) for c, t in AGGREGATE_TYPES[name].items()])
+
+
 def category_from_stats(stats: DataFrame) -> DataFrame:
     return stats.select(
         "category",
         F.col("_rows").alias("total_transactions"),
         F.col("_frauds").alias("fraud_count"),
-        F.col("_amount").cast("decimal(14,2)").alias("total_amount"),
-        F.coalesce(F.col("_fraud_amount"), F.lit(0)).cast("decimal(14,2)").alias("fraud_amount"),
-        mean_money(F.col("_amount"), F.col("_amounts")).alias("avg_amount"),
+        F.col("_amount").alias("total_amount"),
+        F.coalesce(F.col("_fraud_amount"), F.lit(Decimal("0.00"))).alias("fraud_amount"),
+        mean_money(F.col("_amount"), F.col("_amounts"), WIDE_MEAN).alias("avg_amount"),
         pct_2dp(F.col("_frauds"), F.col("_rows")).alias("fraud_rate_pct"),
     ).orderBy(F.desc("fraud_rate_pct"), F.asc("category"))
 
@@ -61,7 +73,7 @@ def country_from_stats(stats: DataFrame) -> DataFrame:
         "country",
         F.col("_rows").alias("total_transactions"),
         F.col("_frauds").alias("fraud_count"),
-        F.col("_amount").cast("decimal(14,2)").alias("total_amount"),
+        F.col("_amount").alias("total_amount"),
         pct_2dp(F.col("_frauds"), F.col("_rows")).alias("fraud_rate_pct"),
     ).orderBy(F.desc("fraud_rate_pct"), F.asc("country"))
 
@@ -83,8 +95,8 @@ def merchants_from_stats(stats: DataFrame, n: int = 20) -> DataFrame:
             "merchant",
             "category",
             F.col("_frauds").alias("fraud_count"),
-            F.col("_fraud_amount").cast("decimal(14,2)").alias("fraud_amount"),
-            mean_money(F.col("_fraud_amount"), F.col("_frauds")).alias("avg_fraud_amount"),
+            F.col("_fraud_amount").alias("fraud_amount"),
+            mean_money(F.col("_fraud_amount"), F.col("_frauds"), WIDE_MEAN).alias("avg_fraud_amount"),
         )
         .orderBy(F.desc("fraud_count"), F.asc("merchant"), F.asc("category"))
         .limit(n)
@@ -93,12 +105,12 @@ def merchants_from_stats(stats: DataFrame, n: int = 20) -> DataFrame:
 
 def fraud_by_category(tx: DataFrame) -> DataFrame:
     """Volumes, amounts and fraud rate per category, riskiest first."""
-    return category_from_stats(tx.groupBy("category").agg(*group_stats()))
+    return with_declared_types(category_from_stats(tx.groupBy("category").agg(*group_stats())), "fraud_by_category")
 
 
 def fraud_by_country(tx: DataFrame) -> DataFrame:
     """Volume, amount and fraud rate per country as stored, riskiest first."""
-    return country_from_stats(tx.groupBy("country").agg(*group_stats()))
+    return with_declared_types(country_from_stats(tx.groupBy("country").agg(*group_stats())), "fraud_by_country")
 
 
 def fraud_by_hour(tx: DataFrame) -> DataFrame:
@@ -112,7 +124,8 @@ def top_fraud_merchants(tx: DataFrame, n: int = 20) -> DataFrame:
     Only fraud rows are read (the label filter reaches the scan); sort and
     limit plan as a top-k, where each task keeps its best ``n`` groups.
     """
-    return merchants_from_stats(tx.filter(F.col("is_fraud")).groupBy("merchant", "category").agg(*group_stats()), n)
+    stats = tx.filter(F.col("is_fraud")).groupBy("merchant", "category").agg(*group_stats())
+    return with_declared_types(merchants_from_stats(stats, n), "top_fraud_merchants")
 
 
 # Grouping sets of the four published aggregates, and the grouping id Spark
@@ -146,7 +159,7 @@ def aggregate_stats(tx: DataFrame) -> DataFrame:
 
 
 def aggregates_from_stats(stats: DataFrame) -> dict[str, DataFrame]:
-    """The four aggregates, each formatted from its grouping set's rows."""
+    """The four aggregates from their grouping sets' rows, sums and averages not yet fitted to declared types."""
     return {
         name: FROM_STATS[name](stats.filter(F.col("_set") == gid).select(*keys, *[c for c in stats.columns if c.startswith("_") and c != "_set"]))
         for name, (keys, gid) in AGGREGATE_SETS.items()

@@ -17,7 +17,7 @@ from txn_analytics.functions.exact import pct_2dp
 from txn_analytics.operators import aggregates as agg
 from txn_analytics.schema import MART_KEYS, MART_SOURCES, MART_TYPES
 from txn_analytics.session import new_run_dir, path_exists
-from txn_analytics.sources.aggregate_store import AGGREGATE_NAMES, read_aggregate, write_aggregate
+from txn_analytics.sources.aggregate_store import AGGREGATE_NAMES, read_aggregate, read_stored, write_aggregate
 from txn_analytics.sources.tables import transactions
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def fraud_aggregates_job(spark: SparkSession, tx: DataFrame, root: str) -> DataF
     log.info("rows %s, frauds %s, fraud %% %s", rows, frauds, pct)
     for name, df in agg.aggregates_from_stats(stats).items():
         write_aggregate(df, root, name)
-    counts = [(name, read_aggregate(spark, root, name).count()) for name in AGGREGATE_NAMES]
+    counts = [(name, read_stored(spark, root, name).count()) for name in AGGREGATE_NAMES]
     return spark.createDataFrame(counts, "aggregate string, row_count bigint")
 
 
@@ -79,7 +79,7 @@ def publish_marts(spark: SparkSession, aggregate_root: str, mart_root: str) -> D
     """
     counts = []
     for mart, source in MART_SOURCES.items():
-        data = read_aggregate(spark, aggregate_root, source)
+        data = read_stored(spark, aggregate_root, source)
         broken = {k: v for k, v in mart_violations(data, mart).items() if v}
         path = f"{mart_root.rstrip('/')}/{mart}"
         if broken:

@@ -105,3 +105,6 @@ MART_SOURCES = {
     "mart_fraud_by_hour": "fraud_by_hour",
     "mart_top_fraud_merchants": "top_fraud_merchants",
 }
+
+# Column types of each aggregate dataset, the same as its mart's.
+AGGREGATE_TYPES = {source: MART_TYPES[mart] for mart, source in MART_SOURCES.items()}

@@ -117,3 +117,41 @@ def test_training_on_one_class_raises(spark):
     one = spark.createDataFrame([(0.0,), (0.0,)], "label double")
     with pytest.raises(ValueError):
         models.with_weights(one)
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, mid_dir, tmp_path_factory):
+    work = str(tmp_path_factory.mktemp("models"))
+    prepared = training.prepare(spark, transactions(spark, mid_dir), work)
+    logistic, forest = training.fit_both(prepared, work)
+    return prepared, logistic, forest, work
+
+
+def test_both_models_rank_held_out_frauds(spark, fitted, mid_dir):
+    prepared, logistic, forest, _ = fitted
+    rows = training.evaluate(training.scored_test(prepared, {"logistic_regression": logistic, "random_forest": forest})).collect()
+    assert sorted(r.model for r in rows) == training.MODEL_NAMES
+    for r in rows:
+        assert r.test_rows == math.ceil(0.2 * transactions(spark, mid_dir).count())
+        assert r.test_frauds >= 100
+        assert 0.88 <= r.roc_auc <= 1 and 0.3 <= r.average_precision <= 1
+
+
+def test_forest_is_deep_and_weighs_amount_above_weekday(spark, fitted):
+    prepared, _, forest, _ = fitted
+    trees = models.tree_summary(forest, spark).collect()
+    assert len(trees) == 200 and max(t.depth for t in trees) > 12
+    every = {r.feature: r.importance for r in models.importances(forest, prepared.prep, spark).collect()}
+    assert sum(every.values()) == pytest.approx(1)
+    top = {r.feature: r.importance for r in models.importances(forest, prepared.prep, spark, 15).collect()}
+    assert len(top) == 15 and min(top.values()) >= max(v for f, v in every.items() if f not in top)
+    weekday = every["day_of_week"]
+    assert min(every["amount"], every["log_amount"], every["is_night"]) > weekday
+    assert sum(v for f, v in top.items() if f.startswith("country_")) > weekday
+
+
+def test_grid_search_selects_one_strength(spark, small_dir, tmp_path):
+    rows = training.logistic_grid_search(spark, transactions(spark, small_dir), str(tmp_path), grid=(0.1, 1.0), k=2).collect()
+    assert [r.c for r in rows] == [0.1, 1.0]
+    chosen = [r for r in rows if r.selected]
+    assert len(chosen) == 1 and chosen[0].mean_auc == max(r.mean_auc for r in rows)

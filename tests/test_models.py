@@ -150,6 +150,17 @@ def test_forest_is_deep_and_weighs_amount_above_weekday(spark, fitted):
     assert sum(v for f, v in top.items() if f.startswith("country_")) > weekday
 
 
+@pytest.mark.parametrize("name", training.MODEL_NAMES)
+def test_saved_models_score_as_before_saving(spark, small_dir, tmp_path, name):
+    tx = transactions(spark, small_dir)
+    prepared = training.prepare(spark, tx, str(tmp_path))
+    fitted = dict(zip(training.MODEL_NAMES, training.fit_both(prepared, str(tmp_path), trees=3)))
+    before = {r.transaction_id: r.score for r in models.score(fitted[name], prepared.test).collect()}
+    after = {r.transaction_id: r.score for r in training.score_with_saved(spark, tx, str(tmp_path), name).collect()}
+    assert len(after) == tx.count()
+    assert {t: after[t] for t in before} == pytest.approx(before)
+
+
 def test_grid_search_selects_one_strength(spark, small_dir, tmp_path):
     rows = training.logistic_grid_search(spark, transactions(spark, small_dir), str(tmp_path), grid=(0.1, 1.0), k=2).collect()
     assert [r.c for r in rows] == [0.1, 1.0]

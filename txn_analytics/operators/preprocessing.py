@@ -70,6 +70,17 @@ class Preprocessor:
                 rows.append((i, name, 0.0, 1.0))
         return spark.createDataFrame(rows, "position int, feature string, mean double, scale double")
 
+    @classmethod
+    def from_layout(cls, layout: DataFrame) -> Preprocessor:
+        """The preprocessor that :meth:`layout` describes."""
+        rows = layout.orderBy("position").collect()
+        numeric = [r for r in rows if r["feature"] in NUMERIC_FEATURES]
+        vocab = {
+            col: [r["feature"].removeprefix(f"{col}_") for r in rows if r["feature"].startswith(f"{col}_")]
+            for col in CATEGORICAL_FEATURES
+        }
+        return cls(vocab, {r["feature"]: r["mean"] for r in numeric}, {r["feature"]: r["scale"] for r in numeric})
+
 
 def fit_preprocessor(train_feats: DataFrame) -> Preprocessor:
     """Learns vocabularies and population statistics from engineered training rows."""

@@ -13,6 +13,7 @@ import statistics
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,14 @@ def fit_both(p: Prepared, work: str | None = None, trees: int = 200, seed: int =
     return lr, rf
 
 
+def score_with_saved(spark: SparkSession, tx: DataFrame, work: str, model: str = "logistic_regression") -> DataFrame:
+    """Fraud probability and predicted class of each transaction, by a model that :func:`fit_both` saved under ``work``."""
+    prep = Preprocessor.from_layout(spark.read.parquet(f"{work}/models/preprocessor"))
+    loader = {"logistic_regression": LogisticRegressionModel, "random_forest": RandomForestClassificationModel}[model]
+    fitted = loader.load(f"{work}/models/{model}")
+    return models.score(fitted, prep.transform(engineer_features(tx))).select("transaction_id", "score", "prediction")
+
+
 def scored_test(p: Prepared, fitted: dict) -> DataFrame:
     """Test rows scored by each model, with a ``model`` column."""
     out = None

@@ -158,3 +158,23 @@ def test_overflowing_mart_is_left_alone(spark, tmp_path):
     assert total["fraud_by_country"].total_transactions == 3
     assert total["fraud_by_hour"].total_transactions == 120
     assert total["top_fraud_merchants"].merchant == "Shop second"
+
+
+def test_first_load_can_stop_between_copies(spark, small_dir, tmp_path, monkeypatch):
+    day, card = str(tmp_path / "day"), str(tmp_path / "card")
+    history = read_table(spark, small_dir, "alert_history")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(alert_store, "write_by_day", stop)
+        with pytest.raises(RuntimeError):
+            alert_store.upsert_alerts(spark, history, day, card, str(tmp_path / "s1"))
+    later = history.filter(F.col("alert_date") >= "2025-02-01")
+    alert_store.upsert_alerts(spark, later, day, card, str(tmp_path / "s2"))
+    alert_store.upsert_alerts(spark, later, day, card, str(tmp_path / "s3"))
+    rows = later.count()
+    assert rows > 0
+    assert alert_store.read_by_day(spark, day).count() == rows
+    assert alert_store.read_by_card(spark, card).count() == rows

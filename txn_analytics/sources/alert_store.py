@@ -142,8 +142,10 @@ def upsert_alerts(
     new.write.mode("errorifexists").parquet(f"{staging}/new")
     new = spark.read.parquet(f"{staging}/new")
     if not path_exists(spark, day_path):
+        # The by-day copy marks the store as begun, so it comes last: a load that
+        # stopped in between starts over and replaces the by-card copy whole.
+        _write_static(new.select(*BY_CARD_COLUMNS).withColumn("card_bucket", card_bucket(F.col("card_id"), buckets)), card_path)
         write_by_day(new, day_path)
-        write_by_card(new, card_path, buckets=buckets)
         return
 
     keys = new.select(*ALERT_DAY_KEY)

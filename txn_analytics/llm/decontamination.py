@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txn_analytics.llm.rows import ascii_lower, broadcast_if_small, join_rows, text_rows
+from txn_analytics.llm.rows import ascii_lower, is_small, join_rows, text_rows
 from txn_analytics.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -54,7 +54,7 @@ def benchmark_windows(benchmark: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     )
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS, max_broadcast: int = MAX_BROADCAST_WINDOWS) -> DataFrame:
     """Documents with benchmark windows: doc_id, text_hash, ``spans`` (word start and stop) and ``items``."""
     windows = benchmark_windows(benchmark, n)
     words = text_rows(docs).select("doc_id", "text_hash", split_words("text").alias("words"))
@@ -66,11 +66,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS)
         start = F.col("place") - F.col("offset")
         # Compared as a string: a lambda here would take the join out of generated code and copy the words at every place.
         passage = ascii_lower(F.array_join(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length")), " "))
-        hits = (
-            places.withColumn("key", _anchor_key(F.col("words"), F.col("place"), size))
-            .join(broadcast_if_small(table, MAX_BROADCAST_WINDOWS), "key")
-            .where((start >= 0) & (passage == F.col("passage")))
-            .select("doc_id", "text_hash", "item_id", F.struct(start.alias("start"), (start + F.col("length")).alias("stop")).alias("span"))
+        keyed = places.withColumn("key", _anchor_key(F.col("words"), F.col("place"), size))
+        if is_small(table, max_broadcast):
+            candidates = keyed.join(F.broadcast(table), "key")
+        else:
+            # Only places are shuffled by key; the words come back once for each document with candidates.
+            met = keyed.select("doc_id", "text_hash", "place", "key").join(table, "key").drop("key").distinct()
+            candidates = join_rows(met, words, "inner")
+        hits = candidates.where((start >= 0) & (passage == F.col("passage"))).select(
+            "doc_id", "text_hash", "item_id", F.struct(start.alias("start"), (start + F.col("length")).alias("stop")).alias("span")
         )
         found = hits if found is None else found.union(hits)
     if found is None:

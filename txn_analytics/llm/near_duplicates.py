@@ -222,11 +222,21 @@ def near_duplicate_classes(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int
 
 
 def keep_one_of_each(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """One document of each class of near copies, the one with the smallest id; rows with null ids all stay."""
-    classes = near_duplicate_classes(docs, n, percent)
-    dropped = classes.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
-    return kept
+    """One document of each class of near copies, with all its columns.
+
+    Rows are told apart by id and text together, so null ids and different texts
+    under one id are documents of their own. Rows equal in both count as copies;
+    apart from that, texts without words all stay.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    classes = near_duplicate_classes(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"), n, percent)
+    stays = F.first("component_id") == F.col("doc_id")
+    copied = classes.groupBy("doc_id").agg(stays.alias("stays"), F.count("*").alias("copies")).where("copies > 1 OR NOT stays")
+    copied = copied.withColumnRenamed("doc_id", "row_key").checkpoint()
+    single = rows.join(copied, "row_key", "left_anti")
+    # Only rows that repeat id and text are grouped, not the whole table.
+    repeated = rows.join(copied.where("stays"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionByName(repeated).select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -27,8 +27,9 @@ from txn_analytics.sources.tables import read_table
 SCALE = 1024
 TOP = 10
 PIVOTS = 16
+# Every candidate is sent once to each block of queries, every query to each block of candidates.
 CANDIDATE_BLOCK = 8192
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 8192
 FIRST_CHUNK = 256
 # Integers up to this size are exact in floating point.
 EXACT = float(1 << 53)
@@ -93,7 +94,7 @@ def _search(k: int):
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` best of ``vectors`` for each of ``queries`` (vec_id, embedding)."""
     clean = lambda df: df.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"), F.size("embedding").alias("width")
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"), F.size("embedding").alias("width")
     )
     vectors, queries = clean(vectors), clean(queries).dropDuplicates(["id"])
     blocks = lambda df, size: max(1, -(-df.count() // size))

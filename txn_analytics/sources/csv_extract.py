@@ -135,13 +135,14 @@ def record_violations(recs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("id_duplicate"))
     )
-    counts = [bad_fields.select(F.lit("fields").alias("rule"), F.col("fields").alias("violations")),
-              dupes.select(F.lit("id_duplicate").alias("rule"), F.col("id_duplicate").alias("violations"))]
-    counts += [per_rule.select(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in checks]
-    out = counts[0]
-    for df in counts[1:]:
-        out = out.unionByName(df)
-    return out
+    counts = [_one_row_per_rule(bad_fields), _one_row_per_rule(dupes), _one_row_per_rule(per_rule)]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def _one_row_per_rule(counts: DataFrame) -> DataFrame:
+    """A single row of counts, one column per rule, as rows of (rule, violations)."""
+    rules = [F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in counts.columns]
+    return counts.select(F.inline(F.array(*rules)))
 
 
 def fact_rows(records: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,7 @@ def _post(n: int, parts: int):
     """Texts to postings: one row per slice and part, and one row with the slice's documents."""
 
     def post(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        partition, number = TaskContext.get().partitionId(), 0
         for frame in frames:
             at = 0
             for texts in slices(frame["text"]):
@@ -74,7 +76,9 @@ def _post(n: int, parts: int):
                 ids = frame["doc_id"].iloc[at : at + len(texts)]
                 at += len(texts)
                 names = "\n".join("" if i is None or i != i else str(i) for i in ids).encode()
-                slice_id = int.from_bytes(names[:64] + set_ids.tobytes(), "little") % ((1 << 61) - 1)
+                # Not made from the rows, because slices with equal rows are slices of their own.
+                slice_id, about_part = (partition << 32) + number, (partition + number) % parts
+                number += 1
                 tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes).astype(np.uint16)
                 part = ((tokens >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
@@ -83,7 +87,7 @@ def _post(n: int, parts: int):
                     (int(p), slice_id, _pack(tokens[o] & KEPT_BITS), owners[o].tobytes(), None, None, None, None)
                     for p, o in zip(found, np.split(order, begins[1:]), strict=False)
                 ]
-                rows.append((slice_id % parts, slice_id, None, None, None, names, set_ids.tobytes(), sizes.tobytes()))
+                rows.append((about_part, slice_id, None, None, None, names, set_ids.tobytes(), sizes.tobytes()))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in POSTINGS.split(", ")])
 
     return post
@@ -135,7 +139,8 @@ def shingle_sets(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = THRESHO
     """One row per document: its set's id and size, its shared shingles if it can have a partner, and the rarest of them."""
     chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = max(1, chars // PART_CHARS)
-    rows = docs.select(F.col("doc_id").cast("string"), "text")
+    # In a fixed order, so that a task that runs again cuts and numbers its slices as before.
+    rows = docs.select(F.col("doc_id").cast("string"), "text").sortWithinPartitions("doc_id", "text")
     postings = rows.mapInPandas(_post(n, parts), POSTINGS)
     counted = postings.groupBy("part").applyInPandas(_count, POSTINGS)
     return counted.groupBy("slice").applyInPandas(_prefixes(percent), SETS).withColumn("doc_id", F.col("doc_id").cast("long"))

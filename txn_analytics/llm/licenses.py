@@ -1,9 +1,11 @@
 """License scan: known license sentences, then ordered rules over them.
 
-Texts are cut into sentences; a sentence in lower case with only letters and
-digits is looked up among the known ones. A document's known sentences, in order
-of appearance, form a sequence of identifiers, and a license is recognised when
-the sentences of its rule appear in that sequence in the rule's order.
+Texts are compared in lower case with only letters and digits. A known sentence
+is found where it begins and ends at a sentence end or a line break; between, it
+may run over any number of lines, so headings, list items and comment marks
+around it do not hide it. A document's known sentences, in order of appearance,
+form a sequence of identifiers, and a license is recognised when the sentences of
+its rule appear in that sequence in the rule's order.
 
 Null and empty texts, and texts without known sentences, have no license;
 repeated rows each get their result.
@@ -11,10 +13,12 @@ repeated rows each get their result.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txn_analytics.llm.rows import join_rows, text_rows
+from txn_analytics.llm.rows import text_rows
 from txn_analytics.sources.tables import read_table
 
 # Sentences of published license texts and notices.
@@ -55,32 +59,34 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("Unlicense", ("unlicense",)),
 )
-# A sentence ends at a full stop, colon, semicolon, exclamation or question mark before a space, and at an empty line.
-SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n"
+# A sentence ends at a full stop, colon, semicolon, exclamation or question mark before a space, and may end at a line break.
+SENTENCE_END = r"[.:;!?]\s|[\n\r]"
 
 
-def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+def normalised(sentence: str) -> str:
+    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
 
 
-def known_sentences(docs: DataFrame, sentences: dict[str, str] = SENTENCES) -> DataFrame:
-    """(doc_id, text_hash, found): each row's known sentences in order of appearance."""
-    table = docs.sparkSession.createDataFrame(list(sentences.items()), "name string, wording string")
-    table = table.select("name", normalised(F.col("wording")).alias("sentence"))
-    rows = text_rows(docs)
-    places = rows.select("doc_id", "text_hash", F.posexplode_outer(F.split("text", SENTENCE_END)).alias("place", "raw"))
-    found = places.withColumn("sentence", normalised(F.col("raw"))).join(F.broadcast(table), "sentence")  # the list above
-    return found.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("place", "name"))).alias("found"))
+def known_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
+    """The names of the known sentences in ``text``, in order of appearance."""
+    names = {normalised(wording): name for name, wording in sentences.items()}
+    # Words with one character between them: a line feed where a sentence can end, else a space.
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), SENTENCE_END, "\n"), r"[^a-z0-9\n]+", " ")
+    plain = F.concat(F.lit("\n"), F.regexp_replace(plain, r" ?\n[ \n]*", "\n"), F.lit("\n"))
+    # The longest first, as some sentences begin with another.
+    wordings = "|".join(w.replace(" ", r"[ \n]") for w in sorted(names, key=len, reverse=True))
+    found = F.regexp_extract_all(plain, F.lit(rf"\n({wordings})(?= ?\n)"), F.lit(1))
+    table = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.transform(found, lambda s: F.element_at(table, F.translate(s, "\n", " ")))
 
 
 def recognise_licenses(docs: DataFrame, rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> DataFrame:
     """Per document row: ``sentences`` (known ones in order) and ``licenses`` (sorted, each once)."""
-    rows = join_rows(text_rows(docs).drop("text"), known_sentences(docs))
-    names = F.coalesce(F.transform("found", lambda s: s["name"]), F.array().cast("array<string>"))
+    rows = text_rows(docs).select("doc_id", known_sentences(F.col("text")).alias("sentences"))
     sequence = F.array_join(F.transform("sentences", lambda s: F.concat(F.lit("<"), s, F.lit(">"))), "")
     holds = [F.when(sequence.like("%" + "%".join(f"<{s}>" for s in steps) + "%"), F.lit(license_id)) for license_id, steps in rules]
     licenses = F.array_sort(F.array_distinct(F.array_compact(F.array(*holds))))
-    return rows.select("doc_id", names.alias("sentences")).select("doc_id", "sentences", licenses.alias("licenses"))
+    return rows.select("doc_id", "sentences", licenses.alias("licenses"))
 
 
 def run_license_scan(spark: SparkSession, root: str) -> DataFrame:

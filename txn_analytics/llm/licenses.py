@@ -45,7 +45,7 @@ SENTENCES = {
 # License of each ordered sequence of sentences.
 RULES = (
     ("Apache-2.0", ("apache-notice",)),
-    ("Apache-2.0", ("apache-grant", "apache-comply", "apache-copy")),
+    ("Apache-2.0", ("apache-grant", "apache-comply")),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-licensed",)),
     ("MIT", ("mit-grant", "mit-include")),

@@ -74,9 +74,9 @@ def _strings(tree) -> set[str]:
             part = {""} | _strings(arg[2])
         else:
             part = {GAP}
-        parts = {a + b for a, b in product(parts, part)}
-        if len(parts) > MAX_ALTERNATIVES:
-            parts = {GAP}
+        longer = {a + b for a, b in product(parts, part)}
+        # What was found so far still holds when the next part has too many forms.
+        parts = longer if len(longer) <= MAX_ALTERNATIVES else {a + GAP for a in parts}
     return parts
 
 

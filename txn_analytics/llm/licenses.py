@@ -40,6 +40,13 @@ SENTENCES = {
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
     "cc-by-notice": "Licensed under CC BY 4.0",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
+    "lgpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "reserved": "All rights reserved",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 # License of each ordered sequence of sentences.
@@ -57,7 +64,15 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
+    ("LGPL-2.1-or-later", ("lgpl2-terms",)),
+    ("LGPL-3.0-or-later", ("lgpl3-terms",)),
+    ("AGPL-3.0-or-later", ("agpl3-terms",)),
+    ("MPL-2.0", ("mpl2-terms",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
     ("Unlicense", ("unlicense",)),
+    # Not a license; listed so that such texts differ from those without any notice.
+    ("All-Rights-Reserved", ("reserved",)),
 )
 # A sentence ends at a full stop, colon, semicolon, exclamation or question mark before a space, and may end at a line break.
 SENTENCE_END = r"[.:;!?]\s|[\n\r]"

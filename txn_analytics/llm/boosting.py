@@ -18,7 +18,7 @@ CALIBRATION_PART = 4
 
 @dataclass(frozen=True)
 class CalibratedTrees:
-    """Boosted trees and the map from their scores to probabilities; without both classes, a constant."""
+    """Boosted trees and the map from their scores to probabilities; without both classes to fit and to calibrate, a constant."""
 
     trees: GBTClassificationModel | None
     calibration: IsotonicRegressionModel | None
@@ -44,7 +44,7 @@ def fit_trees(rows: DataFrame) -> CalibratedTrees:
         n, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
         calibrates = F.pmod("draw", F.lit(CALIBRATION_PART)) == 0
         fit, held = rows.where(~calibrates), rows.where(calibrates)
-        if fit.select("label").distinct().count() < 2 or held.isEmpty():
+        if any(part.select("label").distinct().count() < 2 for part in (fit, held)):
             return CalibratedTrees(None, None, positive / n if n else 0.0)
         trees = GBTClassifier(
             featuresCol="tree_features", predictionCol="tree_prediction", maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, minInstancesPerNode=5, seed=5

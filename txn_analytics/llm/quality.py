@@ -9,8 +9,8 @@ change from global to path odds.
 
 For tables without URLs the source stands for the host and the language section
 for the path; a null in either forms a group of its own. Null and empty texts
-have all features zero. Without labels of both kinds every score is the share of
-good labels, or 1 if there is none, and nothing is rejected for lack of evidence.
+have all features zero. With too few labels of either kind to fit and calibrate
+the trees every score is 1, so nothing is rejected for lack of evidence.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINI
     """Trees that tell good from bad documents, fitted on at most about ``max_docs`` labelled ones."""
     rows = labelled_sample(docs, labels, "quality", max_docs)
     model = fit_trees(rows.select(_features("text").alias("tree_features"), "label", "draw"))
-    return model if model.trees is not None or model.base_rate > 0 else CalibratedTrees(None, None, 1.0)
+    return model if model.trees is not None else CalibratedTrees(None, None, 1.0)
 
 
 def _clip(p: Column) -> Column:

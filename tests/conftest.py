@@ -41,6 +41,11 @@ def mid_dir():
     return sf_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return sf_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(DATA_DIR, "odd")

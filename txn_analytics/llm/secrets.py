@@ -21,7 +21,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txn_analytics.llm.rows import join_rows, text_rows
+from txn_analytics.llm.lists import bind, running
+from txn_analytics.llm.rows import broadcast_if_small, join_rows, text_rows
+from txn_analytics.session import shared_root
 from txn_analytics.sources.tables import read_table
 
 
@@ -53,6 +55,10 @@ GAP = "\0"
 MAX_ALTERNATIVES = 64
 # Character classes up to this size are written out as alternatives.
 MAX_CLASS = 8
+# Candidates up to this number are sent to the texts; beyond it both sides are shuffled.
+MAX_BROADCAST_CANDIDATES = 200_000
+# Characters per piece of a text that is being masked, so that only the pieces around a span are read for it.
+PIECE = 4096
 
 
 def _strings(tree) -> set[str]:
@@ -109,64 +115,76 @@ def candidates(rows: DataFrame, rules: tuple[Rule, ...]) -> DataFrame | None:
     )
 
 
+SPANS = "array<struct<start:int,place:int,stop:int,kind:string>>"
+
+
 def _matches(rule: Rule, order: int) -> Column:
     """The rule's matches in ``text`` as structs (start, kind's place, stop, kind)."""
     pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all("text", pattern, F.lit(0))
-    judged = F.regexp_extract_all("text", pattern, F.lit(rule.group))
-    before = F.transform(F.split("text", rule.pattern), F.length)
-    step = lambda acc, m: F.struct(
-        (acc["at"] + F.get(before, F.size(acc["spans"])) + F.length(m)).alias("at"),
-        F.array_append(
-            acc["spans"],
-            F.struct(
-                (acc["at"] + F.get(before, F.size(acc["spans"]))).alias("start"),
-                F.lit(order).alias("place"),
-                (acc["at"] + F.get(before, F.size(acc["spans"])) + F.length(m)).alias("stop"),
-                F.lit(rule.kind).alias("kind"),
-            ),
-        ).alias("spans"),
-    )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(found, start, step)["spans"]
-    long_enough = F.filter(spans, lambda s, i: F.length(F.get(judged, i)) >= rule.min_length)
-    return F.when(F.col("text").rlike(rule.pattern), long_enough).otherwise(F.array().cast(SPANS))
+    lengths = lambda group: F.transform(F.regexp_extract_all("text", pattern, F.lit(group)), F.length)
+    gaps = F.transform(F.split("text", rule.pattern), F.length)
+    # Each match with the gap before it; the gap after the last match stands alone.
+    found = F.arrays_zip(gaps.alias("gap"), lengths(0).alias("size"), lengths(rule.group).alias("judged"))
 
+    def span(m: Column, at: Column) -> Column:
+        start = at + m["gap"]
+        whole = F.struct(start.alias("start"), F.lit(order).alias("place"), (start + m["size"]).alias("stop"), F.lit(rule.kind).alias("kind"))
+        return F.when(m["judged"] >= rule.min_length, whole)
 
-SPANS = "array<struct<start:int,place:int,stop:int,kind:string>>"
+    ends = lambda ms: running(F.transform(ms, lambda m: m["gap"] + F.coalesce(m["size"], F.lit(0))), lambda a, b: a + b)
+    spans = F.array_compact(bind(found, lambda ms: F.zip_with(ms, ends(ms), span)))
+    return F.when(F.col("text").rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Per document row: doc_id, text_hash, text and ``spans``, its secrets by start and rule order."""
-    rows = text_rows(docs)
+def _scan(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Per document row: ``row`` with its own columns, doc_id, text_hash, text and ``spans``."""
+    rows = text_rows(docs, F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     indexed = candidates(rows, rules)
-    rows = rows.withColumn("kinds", F.array().cast("array<string>")) if indexed is None else join_rows(rows, indexed)
+    if indexed is None:
+        rows = rows.withColumn("kinds", F.array().cast("array<string>"))
+    else:
+        shared_root(docs.sparkSession)
+        rows = join_rows(rows, broadcast_if_small(indexed.checkpoint(), MAX_BROADCAST_CANDIDATES))
     everywhere = {r.kind for r in rules if not trigram_query(r.pattern)}
     spans = [
         _matches(r, i) if r.kind in everywhere
         else F.when(F.array_contains("kinds", r.kind), _matches(r, i)).otherwise(F.array().cast(SPANS))
         for i, r in enumerate(rules)
     ]
-    return rows.select("doc_id", "text_hash", "text", F.array_sort(F.flatten(F.array(*spans))).alias("spans"))
+    return rows.select("row", "doc_id", "text_hash", "text", F.array_sort(F.flatten(F.array(*spans))).alias("spans"))
+
+
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Per document row: doc_id, text_hash, text and ``spans``, its secrets by start and rule order."""
+    return _scan(docs, rules).drop("row")
+
+
+def _between(pieces: Column, start: Column, stop: Column) -> Column:
+    """The characters from ``start`` to ``stop`` of a text given in pieces."""
+    first, last = F.floor(start / PIECE).cast("int"), F.floor(stop / PIECE).cast("int")
+    piece = lambda i: F.coalesce(F.get(pieces, i), F.lit(""))
+    whole = F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    apart = F.concat(F.substring(piece(first), start % PIECE + 1, F.lit(PIECE)), whole, F.substring(piece(last), F.lit(1), stop % PIECE))
+    return F.when(first == last, F.substring(piece(first), start % PIECE + 1, stop - start)).otherwise(apart)
+
+
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with ``spans``, ordered by start, replaced; overlapping spans share one mask."""
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+    def masked(pieces: Column) -> Column:
+        # The text between the end of all earlier spans and a span's start, then the mask.
+        part = lambda s, at: F.when(s["start"] >= at, F.concat(_between(pieces, at, s["start"]), F.lit(mask))).otherwise(F.lit(""))
+        parts = F.zip_with(spans, running(F.transform(spans, lambda s: s["stop"]), lambda a, b: F.greatest(a, b)), part)
+        return F.concat(F.array_join(parts, ""), _between(pieces, F.array_max(F.transform(spans, lambda s: s["stop"])), F.size(pieces) * PIECE))
+
+    return bind(pieces, masked)
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; other texts and columns unchanged."""
-    step = lambda acc, s: F.struct(
-        F.when(s["start"] < acc["at"], acc["out"])
-        .otherwise(F.concat(acc["out"], F.substring("found_text", acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask)))
-        .alias("out"),
-        F.greatest(acc["at"], s["stop"]).alias("at"),
-    )
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    found = find_secrets(docs, rules).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-    found = found.select(F.col("doc_id").alias("found_id"), "text_hash", F.col("text").alias("found_text"), "spans")
-    done = F.aggregate("spans", start, step)
-    rest = F.substring("found_text", done["at"] + 1, F.length("found_text"))
-    masked = found.select("found_id", "text_hash", F.concat(done["out"], rest).alias("masked_text"))
-    same = docs["doc_id"].eqNullSafe(masked["found_id"]) & (F.xxhash64(docs["text"]) == masked["text_hash"])
-    text = F.coalesce(masked["masked_text"], docs["text"]).alias("text")
-    return docs.join(masked, same, "left").select(*[text if c == "text" else docs[c] for c in docs.columns])
+    text = F.when(F.size("spans") > 0, bind(F.col("spans"), lambda spans: _masked(F.col("text"), spans, mask))).otherwise(F.col("row.text")).alias("text")
+    return _scan(docs, rules).select(*[text if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,8 @@ change from global to path odds.
 For tables without URLs the source stands for the host and the language section
 for the path; a null in either forms a group of its own. Null and empty texts
 have all features zero. With too few labels of either kind to fit and calibrate
-the trees every score is 1, so nothing is rejected for lack of evidence.
+the trees every score is 1, so nothing is rejected for lack of evidence. Repeated
+rows each count and each get their own result.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from txn_analytics.llm.boosting import CalibratedTrees, fit_trees, labelled_sample
 from txn_analytics.llm.rows import broadcast_if_small
+from txn_analytics.session import new_run_dir
 from txn_analytics.sources.tables import read_table
 
 TRAINING_DOCS = 20_000
@@ -96,24 +98,32 @@ def site_posteriors(scored: DataFrame) -> DataFrame:
     )
 
 
-def score_quality(docs: DataFrame, model: CalibratedTrees, host: str = "source", path: str = "lang") -> DataFrame:
-    """``docs`` with ``evidence``, ``host_quality``, ``path_quality`` and the posterior ``quality``."""
+def score_quality(docs: DataFrame, model: CalibratedTrees, keep: list[str], host: str = "source", path: str = "lang") -> DataFrame:
+    """Per document ``row``, a struct of its columns ``keep``, with ``evidence``, ``host_quality``, ``path_quality`` and the posterior ``quality``.
+
+    The evidence is computed once and stored, because both the sites' statistics and the posteriors read it.
+    """
     name = lambda column: F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
-    with_site = docs.withColumns({"site_host": name(host), "site_path": name(path), "tree_features": _features("text")})
-    scored = model.score(with_site, "evidence")
+    rows = docs.select(
+        F.struct(*[docs[c] for c in keep]).alias("row"), name(host).alias("site_host"), name(path).alias("site_path"), _features("text").alias("tree_features")
+    )
+    folder = new_run_dir(docs.sparkSession, "quality-evidence")
+    model.score(rows, "evidence").write.parquet(folder)
+    scored = docs.sparkSession.read.parquet(folder)
     sites = broadcast_if_small(site_posteriors(scored), MAX_BROADCAST_SITES)
     odds = _odds(F.col("evidence")) * _odds(F.col("path_quality")) / _odds(F.col("overall"))
     joined = scored.join(sites, (F.col("site_host") == sites["host"]) & (F.col("site_path") == sites["path"]))
-    return joined.withColumn("quality", odds / (1 + odds)).drop("site_host", "site_path", "host", "path", "overall")
+    return joined.select("row", "evidence", "host_quality", "path_quality", (odds / (1 + odds)).alias("quality"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The documents whose posterior quality reaches ``keep_from``, with their own columns."""
-    return score_quality(docs, fit_quality_model(docs, labels)).where(F.col("quality") >= keep_from).select(*docs.columns)
+    """The documents whose posterior quality reaches ``keep_from``, with their own columns, whatever their names."""
+    good = score_quality(docs, fit_quality_model(docs, labels), docs.columns).where(F.col("quality") >= keep_from)
+    return good.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def run_quality_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document of ``documents``, with the evidence it rests on and the decision."""
     docs = read_table(spark, root, "documents")
-    scored = score_quality(docs.select("doc_id", "text", "source", "lang"), fit_quality_model(docs, read_table(spark, root, "labels")))
-    return scored.select("doc_id", "evidence", "host_quality", "path_quality", "quality", (F.col("quality") >= KEEP_FROM).alias("keep"))
+    scored = score_quality(docs, fit_quality_model(docs, read_table(spark, root, "labels")), ["doc_id"])
+    return scored.select("row.doc_id", "evidence", "host_quality", "path_quality", "quality", (F.col("quality") >= KEEP_FROM).alias("keep"))

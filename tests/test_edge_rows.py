@@ -68,12 +68,11 @@ def test_top_risk_countries(tx):
 
 def test_lookups(spark, tx, tmp_path):
     alerts = build_alerts(tx)
-    card, day = str(tmp_path / "card"), str(tmp_path / "day")
-    alert_store.write_by_card(alerts, card)
-    alert_store.write_by_day(alerts, day)
-    got = [r.transaction_id[-1] for r in alert_store.alerts_for_card(spark, card, "CARD-000002").collect()]
+    store = str(tmp_path / "alerts")
+    alert_store.replace_alerts(spark, alerts, store)
+    got = [r.transaction_id[-1] for r in alert_store.alerts_for_card(spark, store, "CARD-000002").collect()]
     assert got == ["5", "3", "4"]
-    got = [r.transaction_id[-1] for r in alert_store.alerts_for_day(spark, day, dt.date(2024, 1, 1)).collect()]
+    got = [r.transaction_id[-1] for r in alert_store.alerts_for_day(spark, store, dt.date(2024, 1, 1)).collect()]
     assert got == ["3", "4"]
 
 

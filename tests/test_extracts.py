@@ -12,6 +12,7 @@ from tests.conftest import DATA_DIR
 from tests.oracle import assert_matches
 from txn_analytics.plans import extracts
 from txn_analytics.sources import csv_extract
+from txn_analytics.sources.snapshots import Store
 from txn_analytics.sources.tables import transactions
 
 CASES = [
@@ -75,10 +76,55 @@ def test_refused_load_keeps_table(spark, tmp_path, mid_dir):
     text = text.withColumn("line_no", F.monotonically_increasing_id() + 1).select("file_name", "line_no", F.col("value").alias("line"))
     counts = extracts.load_transactions(spark, text, target, str(tmp_path / "s1"))
     assert all(r.violations == 0 for r in counts.collect())
-    loaded = spark.read.parquet(target)
+    loaded = Store(spark, target).read(extracts.FACTS)
     assert loaded.count() == 50
     # Made-up bad record: negative amount.
     bad = _lines(spark, [HEADER, "TXN-9,2025-01-01T00:00:01,CARD-1,-0.01,EUR,Shop,tech,FR,,False"])
     counts = {r.rule: r.violations for r in extracts.load_transactions(spark, bad, target, str(tmp_path / "s2")).collect()}
     assert counts["amount_negative"] == 1 and len(counts) == 15
-    assert spark.read.parquet(target).count() == 50
+    assert Store(spark, target).read(extracts.FACTS).count() == 50
+
+
+# Made-up CSV files: columns in another order, no labels, line breaks in quoted fields, Windows line ends, a comma at the end.
+LABELLED = 'is_fraud,transaction_id,timestamp,card_id,amount,currency,merchant,category,country,city\r\nTrue,TXN-1,2025-01-01T00:00:01,CARD-1,1.00,EUR,"Shop ""X"", Inc",tech,FR,"Two\nlines"\r\n'
+LONG = "m" * 100
+PLAIN = f'transaction_id,timestamp,card_id,amount,currency,merchant,category,country,city\nTXN-2,2025-03-01T00:00:02,CARD-1,2.5,EUR ,"{LONG}  ",tech,FR,\nTXN-3,2025-03-01T00:00:03,CARD-1,3.00,EUR,Shop ,tech,FR,""\n'
+
+
+def _write(folder, **files):
+    folder.mkdir()
+    for name, text in files.items():
+        (folder / f"{name}.csv").write_text(text, encoding="utf-8", newline="")
+    return str(folder)
+
+
+def test_folder_of_files_with_different_headers(spark, tmp_path):
+    store = str(tmp_path / "store")
+    loaded = extracts.load_csv_folder(spark, _write(tmp_path / "good", a=LABELLED, b=PLAIN), store, str(tmp_path / "s1"))
+    rows = {r["transaction_id"]: (r["currency"], r["merchant"], r["city"], r["is_fraud"]) for r in loaded.collect()}
+    assert rows == {"TXN-1": ("EUR", 'Shop "X", Inc', "Two\nlines", True), "TXN-2": ("EUR", LONG, None, False), "TXN-3": ("EUR", "Shop ", "", False)}
+    for n, bad in enumerate(["TXN-9,x\n", PLAIN.split("\n")[1] + "\n", 'TXN-9,2025-03-01T00:00:02,CARD-1,2.5,EUR,Sh"op,tech,FR,\n', f"TXN-9,2025-03-01T00:00:02,CARD-1,2.5,EUR,{LONG}x,tech,FR,\n"]):
+        refused = extracts.load_csv_folder(spark, _write(tmp_path / f"bad{n}", a=LABELLED, b=PLAIN + bad), store, str(tmp_path / f"t{n}"))
+        assert refused.count() == 0 and refused.schema == loaded.schema
+    no_header = extracts.load_csv_folder(spark, _write(tmp_path / "headless", a=LABELLED.split("\r\n", 1)[1]), store, str(tmp_path / "u"))
+    assert no_header.count() == 0 and Store(spark, store).read(extracts.FACTS).count() == 3
+
+
+def test_record_with_a_line_break_is_one_row(spark, tmp_path, small_dir):
+    tx = transactions(spark, small_dir).limit(20).withColumn("city", F.lit("Two\nlines\r\nand more"))
+    tx.write.parquet(str(tmp_path / "card_txns.parquet"))
+    lines = [r["line"] for r in extracts.run_write_transactions_csv(spark, str(tmp_path)).collect()]
+    assert len(lines) == 20 and all('"Two\nlines\r\nand more"' in line for line in lines)
+
+
+def test_stopped_replacement_keeps_the_table(spark, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    extracts.load_csv_folder(spark, _write(tmp_path / "first", a=LABELLED), store, str(tmp_path / "s1"))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Store, "commit", stop)
+    with pytest.raises(RuntimeError):
+        extracts.load_csv_folder(spark, _write(tmp_path / "second", a=PLAIN), store, str(tmp_path / "s2"))
+    assert [r["transaction_id"] for r in Store(spark, store).read(extracts.FACTS).collect()] == ["TXN-1"]

@@ -12,6 +12,7 @@ from tests.oracle import assert_matches
 from txn_analytics.operators import aggregates
 from txn_analytics.plans import alert_load, feed_merge, publishing, reconcile
 from txn_analytics.sources import alert_store
+from txn_analytics.sources.snapshots import Store, with_partitions
 from txn_analytics.sources.tables import read_table, transactions
 
 CASES = [
@@ -42,29 +43,29 @@ def test_read_aggregate_keeps_types(spark, small_dir):
 
 
 def test_alert_load_is_idempotent_and_copies_agree(spark, small_dir, tmp_path):
-    day, card = str(tmp_path / "day"), str(tmp_path / "card")
-    alert_load.bootstrap_store(spark, read_table(spark, small_dir, "alert_history"), day, card)
+    store = str(tmp_path / "alerts")
+    alert_store.replace_alerts(spark, read_table(spark, small_dir, "alert_history"), store)
     tx = transactions(spark, small_dir)
-    first = alert_load.alert_load_job(spark, tx, day, card, str(tmp_path / "s1")).collect()
-    second = alert_load.alert_load_job(spark, tx, day, card, str(tmp_path / "s2")).collect()
+    first = alert_load.alert_load_job(spark, tx, store).collect()
+    second = alert_load.alert_load_job(spark, tx, store).collect()
     assert sorted(first, key=str) == sorted(second, key=str)
-    by_card = alert_store.read_by_card(spark, card).drop("card_bucket")
-    by_day = alert_store.read_by_day(spark, day).drop("alert_date")
+    by_card = alert_store.read_by_card(spark, store).drop("card_bucket")
+    by_day = alert_store.read_by_day(spark, store).drop("alert_date")
     assert by_card.exceptAll(by_day.select(*by_card.columns)).count() == 0
 
 
 def test_new_score_replaces_stored_alert(spark, small_dir, tmp_path):
-    day, card = str(tmp_path / "day"), str(tmp_path / "card")
+    store = str(tmp_path / "alerts")
     tx = transactions(spark, small_dir)
     from txn_analytics.operators.alerts import build_alerts
 
-    alert_store.upsert_alerts(spark, build_alerts(tx), day, card, str(tmp_path / "s1"))
+    alert_store.upsert_alerts(spark, build_alerts(tx), store)
     one = build_alerts(tx).orderBy("transaction_id").limit(1).withColumn("fraud_score", F.lit(0.5).cast("float"))
-    alert_store.upsert_alerts(spark, one, day, card, str(tmp_path / "s2"))
+    alert_store.upsert_alerts(spark, one, store)
     tid = one.first().transaction_id
-    rows = alert_store.read_by_day(spark, day).filter(F.col("transaction_id") == tid).collect()
+    rows = alert_store.read_by_day(spark, store).filter(F.col("transaction_id") == tid).collect()
     assert len(rows) == 1 and rows[0].fraud_score == 0.5
-    rows = alert_store.read_by_card(spark, card).filter(F.col("transaction_id") == tid).collect()
+    rows = alert_store.read_by_card(spark, store).filter(F.col("transaction_id") == tid).collect()
     assert len(rows) == 1 and rows[0].fraud_score == 0.5
 
 
@@ -75,15 +76,14 @@ def _partition_filters(df) -> str:
 
 def test_lookups_read_one_partition(spark, small_dir, tmp_path):
     history = read_table(spark, small_dir, "alert_history")
-    card, day = str(tmp_path / "card"), str(tmp_path / "day")
-    alert_store.write_by_card(history, card)
-    alert_store.write_by_day(history, day)
+    store = str(tmp_path / "alerts")
+    alert_store.replace_alerts(spark, history, store)
     bucket = spark.range(1).select(alert_store.card_bucket(F.lit("CARD-000000000000"))).first()[0]
-    scan = _partition_filters(alert_store.alerts_for_card(spark, card, "CARD-000000000000"))
+    scan = _partition_filters(alert_store.alerts_for_card(spark, store, "CARD-000000000000"))
     assert f"= {bucket})" in scan.split("PartitionFilters")[1].split("]")[0]
     import datetime as dt
 
-    scan = _partition_filters(alert_store.alerts_for_day(spark, day, dt.date(2025, 3, 14)))
+    scan = _partition_filters(alert_store.alerts_for_day(spark, store, dt.date(2025, 3, 14)))
     assert "alert_date" in scan.split("PartitionFilters")[1].split("]")[0]
 
 
@@ -120,17 +120,17 @@ def test_alert_moving_to_another_card_leaves_no_copy(spark, tmp_path):
 
     from txn_analytics.sources.alert_store import ALERT_SCHEMA
 
-    day, card = str(tmp_path / "day"), str(tmp_path / "card")
+    store = str(tmp_path / "alerts")
     ts = dt.datetime(2025, 1, 2, 3, 4, 5)
     # Made-up alerts: one alert, then the same key under another card.
     first = [(ts.date(), ts, "TXN-1", "CARD-A", Decimal("1.00"), "EUR", "Shop", "tech", "FR", 0.95)]
     moved = [(ts.date(), ts, "TXN-1", "CARD-B", Decimal("1.00"), "EUR", "Shop", "tech", "FR", 0.5)]
-    alert_store.upsert_alerts(spark, spark.createDataFrame(first, ALERT_SCHEMA), day, card, str(tmp_path / "s1"))
-    alert_store.upsert_alerts(spark, spark.createDataFrame(moved, ALERT_SCHEMA), day, card, str(tmp_path / "s2"))
-    rows = alert_store.read_by_card(spark, card).collect()
+    alert_store.upsert_alerts(spark, spark.createDataFrame(first, ALERT_SCHEMA), store)
+    alert_store.upsert_alerts(spark, spark.createDataFrame(moved, ALERT_SCHEMA), store)
+    rows = alert_store.read_by_card(spark, store).collect()
     assert [(r.card_id, r.fraud_score) for r in rows] == [("CARD-B", 0.5)]
-    assert alert_store.alerts_for_card(spark, card, "CARD-A").count() == 0
-    assert alert_store.read_by_day(spark, day).count() == 1
+    assert alert_store.alerts_for_card(spark, store, "CARD-A").count() == 0
+    assert alert_store.read_by_day(spark, store).count() == 1
 
 
 def test_overflowing_mart_is_left_alone(spark, tmp_path):
@@ -153,28 +153,48 @@ def test_overflowing_mart_is_left_alone(spark, tmp_path):
     marts = str(tmp_path / "marts")
     publish("1.00", 3, "first")
     assert set(publish("9999999999.99", 120, "second").values()) == {1}
-    total = {m: spark.read.parquet(f"{marts}/mart_{m}").first() for m in aggregates.AGGREGATE_SETS}
+    total = {m: Store(spark, marts).read(f"mart_{m}").first() for m in aggregates.AGGREGATE_SETS}
     assert total["fraud_by_category"].total_transactions == 3
     assert total["fraud_by_country"].total_transactions == 3
     assert total["fraud_by_hour"].total_transactions == 120
     assert total["top_fraud_merchants"].merchant == "Shop second"
 
 
-def test_first_load_can_stop_between_copies(spark, small_dir, tmp_path, monkeypatch):
-    day, card = str(tmp_path / "day"), str(tmp_path / "card")
+def test_a_stopped_upsert_leaves_both_copies_as_they_were(spark, small_dir, tmp_path, monkeypatch):
+    store = str(tmp_path / "alerts")
     history = read_table(spark, small_dir, "alert_history")
+    later = history.filter(F.col("alert_date") >= "2025-02-01")
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
 
-    with monkeypatch.context() as patched:
-        patched.setattr(alert_store, "write_by_day", stop)
-        with pytest.raises(RuntimeError):
-            alert_store.upsert_alerts(spark, history, day, card, str(tmp_path / "s1"))
-    later = history.filter(F.col("alert_date") >= "2025-02-01")
-    alert_store.upsert_alerts(spark, later, day, card, str(tmp_path / "s2"))
-    alert_store.upsert_alerts(spark, later, day, card, str(tmp_path / "s3"))
-    rows = later.count()
-    assert rows > 0
-    assert alert_store.read_by_day(spark, day).count() == rows
-    assert alert_store.read_by_card(spark, card).count() == rows
+    for first in (True, False):
+        with monkeypatch.context() as patched:
+            patched.setattr(alert_store, "_stage_by_card", stop)
+            with pytest.raises(RuntimeError):
+                alert_store.upsert_alerts(spark, history.withColumn("fraud_score", F.lit(0.1).cast("float")), store)
+        if first:
+            assert Store(spark, store).current().number == 0
+            alert_store.upsert_alerts(spark, later, store)
+        for read in (alert_store.read_by_day, alert_store.read_by_card):
+            held = read(spark, store)
+            assert held.count() == later.count() > 0 and held.where("fraud_score = 0.1").count() == later.where("fraud_score = 0.1").count()
+
+
+def test_store_switches_tables_together(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    rows = lambda *values: spark.createDataFrame([(v, v % 3) for v in values], "id long, part int")
+    values = lambda name, **options: sorted(r["id"] for r in store.read(name, **options).collect())
+    base = store.commit(store.current(), {"a": store.stage(rows(1, 2, 3)), "b": store.stage(rows(4, 5, 6), "part")}, {"runs": {"n": 1}})
+    assert values("a") == [1, 2, 3] and values("b") == [4, 5, 6] and values("b", only={"1"}) == [4]
+    reader = store.read("a")
+    # A table can be replaced by what was read from it, and a staged one is not seen before its commit.
+    staged = store.stage(reader.where("id > 1"))
+    assert values("a") == [1, 2, 3]
+    store.commit(base, {"a": staged, "b": with_partitions(base.tables["b"], store.stage(rows(7), "part"), {"1", "2"})})
+    assert values("a") == [2, 3] and values("b") == [6, 7] and store.current().notes == {"runs": {"n": 1}}
+    assert sorted(r["id"] for r in reader.collect()) == [1, 2, 3]
+    with pytest.raises(RuntimeError, match="another writer"):
+        store.commit(base, {"a": staged})
+    store.replace("b", rows().limit(0), "part")
+    assert values("b") == [] and store.read("b").columns == ["id", "part"]

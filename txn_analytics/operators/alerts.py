@@ -68,15 +68,15 @@ def run_daily_alert_digest(spark: SparkSession, root: str) -> DataFrame:
 
 def run_alerts_for_card(spark: SparkSession, root: str, card_id: str = "CARD-000000000000") -> DataFrame:
     """Stores the alert history under the by-card key, then looks up one card."""
-    path = f"{new_run_dir(spark, 'alerts-by-card')}/alerts_by_card"
-    alert_store.write_by_card(read_table(spark, root, "alert_history"), path)
+    path = new_run_dir(spark, "alerts-by-card")
+    alert_store.replace_alerts(spark, read_table(spark, root, "alert_history"), path)
     return alert_store.alerts_for_card(spark, path, card_id)
 
 
 def run_alerts_for_day(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 3, 14)) -> DataFrame:
     """Stores the alert history under the by-day key, then looks up one day."""
-    path = f"{new_run_dir(spark, 'alerts-by-day')}/alerts_by_day"
-    alert_store.write_by_day(read_table(spark, root, "alert_history"), path)
+    path = new_run_dir(spark, "alerts-by-day")
+    alert_store.replace_alerts(spark, read_table(spark, root, "alert_history"), path)
     return alert_store.alerts_for_day(spark, path, day)
 
 

@@ -14,30 +14,23 @@ from txn_analytics.sources.tables import read_table, transactions
 log = logging.getLogger(__name__)
 
 
-def alert_load_job(spark: SparkSession, tx: DataFrame, day_path: str, card_path: str, staging: str) -> DataFrame:
+def alert_load_job(spark: SparkSession, tx: DataFrame, store: str) -> DataFrame:
     """Upserts one alert per fraud row into both copies of the store, checks
     that both copies hold the same number of rows, and returns the by-day copy."""
-    alert_store.upsert_alerts(spark, build_alerts(tx), day_path, card_path, staging)
-    by_day = alert_store.read_by_day(spark, day_path)
-    n_day, n_card = by_day.count(), alert_store.read_by_card(spark, card_path).count()
+    alert_store.upsert_alerts(spark, build_alerts(tx), store)
+    by_day = alert_store.read_by_day(spark, store)
+    n_day, n_card = by_day.count(), alert_store.read_by_card(spark, store).count()
     if n_day != n_card:
         raise RuntimeError(f"alert copies disagree: {n_day} by day, {n_card} by card")
     log.info("alert store holds %s alerts in both copies", n_day)
     return by_day
 
 
-def bootstrap_store(spark: SparkSession, existing: DataFrame, day_path: str, card_path: str) -> None:
-    """Write existing alerts as the store's current contents."""
-    alert_store.write_by_day(existing, day_path)
-    alert_store.write_by_card(existing, card_path)
-
-
 def run_alert_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Stores the alert history, then loads the fact table's fraud alerts into it."""
-    run = new_run_dir(spark, "alert-load")
-    day, card = f"{run}/alerts_by_day", f"{run}/alerts_by_card"
-    bootstrap_store(spark, read_table(spark, root, "alert_history"), day, card)
-    return alert_load_job(spark, transactions(spark, root), day, card, f"{run}/staging")
+    store = new_run_dir(spark, "alert-load")
+    alert_store.replace_alerts(spark, read_table(spark, root, "alert_history"), store)
+    return alert_load_job(spark, transactions(spark, root), store)
 
 
 ALERT_LOAD_JOB_SQL = """

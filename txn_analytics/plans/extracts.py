@@ -8,16 +8,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txn_analytics.schema import CSV_HEADER
+from txn_analytics.operators.aggregates import category_counts
+from txn_analytics.operators.validation import typed_columns
+from txn_analytics.schema import CSV_HEADER, TRANSACTION_COLUMNS, TRANSACTIONS_SCHEMA
 from txn_analytics.session import new_run_dir
 from txn_analytics.sources import csv_extract
+from txn_analytics.sources.snapshots import Store
 from txn_analytics.sources.tables import read_table, transactions
 
 log = logging.getLogger(__name__)
 
 
+FACTS = "card_txns"
+
+
 def load_transactions(spark: SparkSession, lines: DataFrame, target: str, staging: str) -> DataFrame:
-    """Full refresh of the fact table at ``target`` from extract lines.
+    """Full refresh of the fact table in the store at ``target`` from extract lines.
 
     Every rule is checked before anything is written. The table is replaced
     only when every violation count is zero; otherwise it is left exactly as it
@@ -33,11 +39,33 @@ def load_transactions(spark: SparkSession, lines: DataFrame, target: str, stagin
     if broken:
         log.warning("load refused, fact table kept: %s", broken)
         return result
-    csv_extract.fact_rows(staged).write.mode("overwrite").parquet(target)
+    Store(spark, target).replace(FACTS, csv_extract.fact_rows(staged))
     log.info("fact table replaced at %s", target)
     return result
 
 
+def load_csv_folder(spark: SparkSession, folder: str, target: str, staging: str) -> DataFrame:
+    """Full refresh of the fact table in the store at ``target`` from a folder of CSV files.
+
+    Each file's header names its columns; where ``is_fraud`` is missing, rows load as
+    legitimate. If any record breaks a load rule nothing is loaded, the violations
+    are logged by rule, and the result is empty; else it is the loaded table.
+    """
+    csv_extract.folder_records(spark, folder).write.parquet(f"{staging}/records")
+    staged = spark.read.parquet(f"{staging}/records")
+    sound = staged.where(F.col("n_fields") == csv_extract.FIELD_COUNT).select(*TRANSACTION_COLUMNS)
+    broken = {r["rule"]: r["violations"] for r in csv_extract.value_violations(staged, sound).collect() if r["violations"]}
+    if broken:
+        log.warning("load refused, fact table kept: %s", broken)
+        return spark.createDataFrame([], TRANSACTIONS_SCHEMA)
+    store = Store(spark, target)
+    store.replace(FACTS, sound.select(*typed_columns(blank_text_is_null=False)))
+    facts = store.read(FACTS)
+    by_category = category_counts(facts.withColumn("category", F.concat_ws(" fraud=", "category", "is_fraud"))).collect()
+    log.info("loaded %s rows: %s", sum(r["n"] for r in by_category), {r["category"]: r["n"] for r in by_category})
+    return facts
+
+
 def run_read_transactions_csv(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the extract; malformed lines go to a report table."""
     lines = read_table(spark, root, "extract_lines")
@@ -57,12 +85,10 @@ def run_transaction_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_write_transactions_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the fact table as an extract and returns its data lines."""
+    """Writes the fact table as an extract and returns its data records; one with a line break is one row."""
     path = f"{new_run_dir(spark, 'extract')}/extract"
     csv_extract.write_transactions_csv(transactions(spark, root), path)
-    return spark.read.option("lineSep", "\n").text(path).filter(F.col("value") != CSV_HEADER).select(
-        F.col("value").alias("line")
-    )
+    return csv_extract.csv_records(spark, path).filter(F.col("text") != CSV_HEADER).select(F.col("text").alias("line"))
 
 
 # DuckDB: one row per distinct record line with its raw fields.

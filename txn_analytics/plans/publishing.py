@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from txn_analytics.functions.exact import pct_2dp
 from txn_analytics.operators import aggregates as agg
 from txn_analytics.schema import MART_KEYS, MART_SOURCES, MART_TYPES
-from txn_analytics.session import new_run_dir, path_exists
+from txn_analytics.session import new_run_dir
 from txn_analytics.sources.aggregate_store import AGGREGATE_NAMES, read_aggregate, read_stored, write_aggregate
+from txn_analytics.sources.snapshots import Store
 from txn_analytics.sources.tables import transactions
 
 log = logging.getLogger(__name__)
@@ -75,22 +76,21 @@ def mart_violations(aggregate: DataFrame, mart: str) -> dict[str, int]:
 def publish_marts(spark: SparkSession, aggregate_root: str, mart_root: str) -> DataFrame:
     """Publishes each mart after its checks and returns the rows it holds.
 
-    Logs any failed check and the five riskiest countries of the country mart.
+    The marts are tables of one store under ``mart_root`` and are switched together,
+    so readers never see half of a publication. Logs any failed check and the five riskiest countries of the country mart.
     """
-    counts = []
+    store, published = Store(spark, mart_root), {}
     for mart, source in MART_SOURCES.items():
         data = read_stored(spark, aggregate_root, source)
         broken = {k: v for k, v in mart_violations(data, mart).items() if v}
-        path = f"{mart_root.rstrip('/')}/{mart}"
         if broken:
             log.error("mart %s not published: %s", mart, broken)
         else:
-            typed_mart(data, mart).write.mode("overwrite").parquet(path)
-        held = spark.read.parquet(path).count() if path_exists(spark, path) else 0
-        counts.append((mart, held))
-    country = f"{mart_root.rstrip('/')}/mart_fraud_by_country"
-    if path_exists(spark, country):
-        for r in agg.top_risk_countries(spark.read.parquet(country), 5).collect():
+            published[mart] = store.stage(typed_mart(data, mart))
+    held = store.commit(store.current(), published).tables
+    counts = [(mart, store.read(mart).count() if mart in held else 0) for mart in MART_SOURCES]
+    if "mart_fraud_by_country" in held:
+        for r in agg.top_risk_countries(store.read("mart_fraud_by_country"), 5).collect():
             log.info("risk country %s: %s of %s (%s%%)", r.country, r.fraud_count, r.total_transactions, r.fraud_rate_pct)
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txn_analytics.plans.alert_load import ALERT_LOAD_JOB_SQL, alert_load_job, bootstrap_store
+from txn_analytics.plans.alert_load import ALERT_LOAD_JOB_SQL, alert_load_job
 from txn_analytics.plans.publishing import MART_PUBLISH_JOB_SQL, fraud_aggregates_job, publish_marts
 from txn_analytics.schema import MART_SOURCES
 from txn_analytics.session import new_run_dir
 from txn_analytics.sources import alert_store
+from txn_analytics.sources.snapshots import Store
 from txn_analytics.sources.tables import read_table, transactions
 
 
@@ -27,12 +28,13 @@ def run_table_counts(spark: SparkSession, root: str) -> DataFrame:
     tx = transactions(spark, root)
     fraud_aggregates_job(spark, tx, f"{run}/processed")
     publish_marts(spark, f"{run}/processed", f"{run}/marts")
-    day, card = f"{run}/alerts_by_day", f"{run}/alerts_by_card"
-    bootstrap_store(spark, read_table(spark, root, "alert_history"), day, card)
-    alert_load_job(spark, tx, day, card, f"{run}/staging")
-    tables = {mart: spark.read.parquet(f"{run}/marts/{mart}") for mart in MART_SOURCES}
-    tables["alerts_by_card"] = alert_store.read_by_card(spark, card)
-    tables["alerts_by_day"] = alert_store.read_by_day(spark, day)
+    alerts = f"{run}/alerts"
+    alert_store.replace_alerts(spark, read_table(spark, root, "alert_history"), alerts)
+    alert_load_job(spark, tx, alerts)
+    marts = Store(spark, f"{run}/marts")
+    tables = {mart: marts.read(mart) for mart in MART_SOURCES}
+    tables["alerts_by_card"] = alert_store.read_by_card(spark, alerts)
+    tables["alerts_by_day"] = alert_store.read_by_day(spark, alerts)
     return table_counts(spark, tables)
 
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txn_analytics.functions.naive_time import iso_seconds
 from txn_analytics.functions.csvline import field_value, quote_field, raw_fields, strip_cr
-from txn_analytics.operators.validation import typed_columns
+from txn_analytics.operators.validation import EXACT_LENGTH, MAX_LENGTH, typed_columns
 from txn_analytics.schema import CSV_HEADER, RAW_TRANSACTIONS_SCHEMA, TRANSACTION_COLUMNS, TRANSACTIONS_SCHEMA
 
 FIELD_COUNT = len(TRANSACTION_COLUMNS)
@@ -49,6 +50,63 @@ def _raw_columns() -> list[Column]:
     return [field_value(F.col("fields")[i]).alias(name) for i, name in enumerate(TRANSACTION_COLUMNS)]
 
 
+# Column in which Spark's CSV reader leaves a record's text.
+_RECORD = "record"
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the CSV files under ``path`` as it stands there: file_name and ``text``, header records included.
+
+    Quoted fields may hold line breaks, so one task reads a whole file. Spark keeps
+    the text of records that do not have the schema's one field; a record that has
+    is its own text.
+    """
+    schema = T.StructType([T.StructField("only", T.StringType()), T.StructField(_RECORD, T.StringType())])
+    rows = (
+        spark.read.schema(schema)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
+        .option("columnNameOfCorruptRecord", _RECORD)
+        .csv(path)
+    )
+    return rows.select(F.input_file_name().alias("file_name"), strip_cr(F.coalesce(_RECORD, "only")).alias("text"))
+
+
+def folder_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a folder of CSV files, each with its values in fact-table order.
+
+    A file's header names its columns, in any order; ``is_fraud`` may be missing and
+    is then false. ``n_fields`` is the fact table's number of columns where a record
+    has as many fields as its header, else -1. A file whose header lacks another
+    column, or that has no header, has no sound records.
+    """
+    fields = csv_records(spark, path).select("file_name", raw_fields(F.col("text")).alias("fields"))
+    names = F.transform("fields", field_value)
+    is_header = F.coalesce(F.forall(names, lambda n: n.isin(TRANSACTION_COLUMNS)), F.lit(False))
+    fields = fields.withColumn("header", F.when(is_header, names))
+    # One row per file.
+    headers = fields.where("header IS NOT NULL").groupBy("file_name").agg(F.min("header").alias("names"))
+    records = fields.where("header IS NULL").drop("header").join(headers, "file_name", "left")
+    place = lambda name: F.array_position("names", name).cast("int")
+    complete = F.array_size(F.array_except(F.array(*map(F.lit, TRANSACTION_COLUMNS[:-1])), "names")) == 0
+    sound = F.coalesce(complete & (F.size("fields") == F.size("names")), F.lit(False))
+    values = {name: field_value(F.get("fields", place(name) - 1)) for name in TRANSACTION_COLUMNS}
+    values["is_fraud"] = F.when(place("is_fraud") == 0, "false").otherwise(values["is_fraud"])
+    columns = [without_excess_spaces(value, name).alias(name) for name, value in values.items()]
+    return records.select("file_name", F.when(sound, FIELD_COUNT).otherwise(-1).alias("n_fields"), *columns)
+
+
+def without_excess_spaces(value: Column, name: str) -> Column:
+    """``value`` without the trailing spaces that exceed the column's length, as a relational table stores it."""
+    limit = (MAX_LENGTH | EXACT_LENGTH).get(name)
+    if limit is None:
+        return value
+    return F.when(F.rtrim(F.substring(value, limit + 1, 1 << 30)) == "", F.substring(value, 1, limit)).otherwise(value)
+
+
 def records_to_rows(records: DataFrame) -> DataFrame:
     """Typed transaction rows of the split records with exactly ten fields."""
     raw = records.filter(F.col("n_fields") == FIELD_COUNT).select("file_name", "line_no", *_raw_columns())
@@ -105,7 +163,11 @@ def load_violations(lines: DataFrame) -> DataFrame:
 
 def record_violations(recs: DataFrame) -> DataFrame:
     """:func:`load_violations` over records already split by :func:`split_records`."""
-    ok = recs.filter(F.col("n_fields") == FIELD_COUNT).select(*_raw_columns())
+    return value_violations(recs, recs.filter(F.col("n_fields") == FIELD_COUNT).select(*_raw_columns()))
+
+
+def value_violations(recs: DataFrame, ok: DataFrame) -> DataFrame:
+    """Violations among ``recs``, of which ``ok`` holds the ten raw values of those with the right number of fields."""
     typed = ok.select(
         "*",
         *[c.alias(f"_{c_name}") for c, c_name in zip(typed_columns(False), TRANSACTION_COLUMNS)],
@@ -152,37 +214,29 @@ def fact_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def format_transaction_lines(tx: DataFrame) -> DataFrame:
+def format_transaction_lines(tx: DataFrame, columns: list[str] = TRANSACTION_COLUMNS) -> DataFrame:
     """Each fact row as one CSV line: ISO timestamps to the second, two-decimal
     amounts, True/False labels, null as an empty field, quoting only where needed."""
     def text(name: str) -> Column:
         return quote_field(F.col(name))
 
-    label = F.when(F.col("is_fraud"), "True").when(~F.col("is_fraud"), "False").otherwise("")
-    fields = [
-        text("transaction_id"),
-        F.coalesce(iso_seconds(F.col("timestamp")), F.lit("")),
-        text("card_id"),
-        F.coalesce(F.col("amount").cast("string"), F.lit("")),
-        text("currency"),
-        text("merchant"),
-        text("category"),
-        text("country"),
-        text("city"),
-        label,
-    ]
-    return tx.select(F.concat_ws(",", *fields).alias("line"))
-
-
-def write_transactions_csv(tx: DataFrame, path: str) -> None:
-    """Replace the extract at ``path``: headed files, one line per row, LF ends.
+    special = {
+        "timestamp": lambda: F.coalesce(iso_seconds(F.col("timestamp")), F.lit("")),
+        "amount": lambda: F.coalesce(F.col("amount").cast("string"), F.lit("")),
+        "is_fraud": lambda: F.when(F.col("is_fraud"), "True").when(~F.col("is_fraud"), "False").otherwise(""),
+    }
+    return tx.select(F.concat_ws(",", *[special[c]() if c in special else text(c) for c in columns]).alias("line"))
+
+
+def write_transactions_csv(tx: DataFrame, path: str, columns: list[str] = TRANSACTION_COLUMNS) -> None:
+    """Replace the extract at ``path``: headed files of ``columns``, one record per row, LF ends.
 
     Lines are formatted by :func:`format_transaction_lines`; Spark's CSV writer
     only adds the header to each file, so its own quoting is switched off.
     """
     (
-        format_transaction_lines(tx)
-        .withColumnRenamed("line", CSV_HEADER)
+        format_transaction_lines(tx, columns)
+        .withColumnRenamed("line", ",".join(columns))
         .write.mode("overwrite")
         .option("header", True)
         .option("sep", "\u0001")

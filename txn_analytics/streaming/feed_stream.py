@@ -13,7 +13,6 @@ spread over files and in whatever order the files arrive.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from pyspark.sql import types as T
 from txn_analytics.functions.exact import pct_2dp
 from txn_analytics.operators.alerts import as_alerts
 from txn_analytics.operators.validation import ROW_RULES, conform_transactions, with_violations
-from txn_analytics.schema import ALERT_COLUMNS, ALERT_DAY_KEY, TRANSACTION_COLUMNS
+from txn_analytics.schema import TRANSACTION_COLUMNS
 from txn_analytics.sources import alert_store
 
 FEED_SCHEMA = T.StructType(
@@ -158,22 +157,16 @@ def category_totals(spark: SparkSession, store: FeedStore) -> DataFrame:
     )
 
 
-def alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: FeedStore) -> None:
-    """Upserts the batch's valid fraud rows as alerts; per key the largest offset wins."""
+def alert_batch(spark: SparkSession, batch: DataFrame, store: FeedStore) -> None:
+    """Upserts the batch's valid fraud rows as alerts; per key the largest offset wins, whichever file brought it."""
     checked = with_violations(conform_transactions(batch))
     frauds = checked.filter((F.size("reasons") == 0) & F.col("is_fraud"))
-    alerts = as_alerts(frauds, keep=["feed_offset"])
-    rest = [c for c in ALERT_COLUMNS if c not in ALERT_DAY_KEY]
-    newest = alerts.groupBy(*ALERT_DAY_KEY).agg(F.max(F.struct("feed_offset", *rest)).alias("_r")).select(
-        *ALERT_DAY_KEY, *[F.col(f"_r.{c}").alias(c) for c in rest]
-    )
-    staging = store.path(f"_staging/batch-{batch_id}-{uuid.uuid4().hex[:8]}")
-    alert_store.upsert_alerts(spark, newest, store.path("alerts_by_day"), store.path("alerts_by_card"), staging)
+    alert_store.upsert_alerts(spark, as_alerts(frauds, keep=["feed_offset"]), store.path("alerts"), newer_by="feed_offset")
 
 
 def run_alerts(spark: SparkSession, stream: DataFrame, store: FeedStore) -> None:
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: alert_batch(spark, df, bid, store))
+        stream.writeStream.foreachBatch(lambda df, _: alert_batch(spark, df, store))
         .option("checkpointLocation", store.checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -41,7 +41,7 @@ def run_stream_category_totals(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     store = fs.FeedStore(new_run_dir(spark, "feed-alerts"))
     fs.run_alerts(spark, _feed(spark, root), store)
-    return alert_store.read_by_day(spark, store.path("alerts_by_day"))
+    return alert_store.read_by_day(spark, store.path("alerts"))
 
 
 def run_stream_quarantine_counts(spark: SparkSession, root: str) -> DataFrame:

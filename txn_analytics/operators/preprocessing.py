@@ -74,25 +74,30 @@ class Preprocessor:
     def from_layout(cls, layout: DataFrame) -> Preprocessor:
         """The preprocessor that :meth:`layout` describes."""
         rows = layout.orderBy("position").collect()
-        numeric = [r for r in rows if r["feature"] in NUMERIC_FEATURES]
+        numeric = [r for r in rows if not r["feature"].startswith(tuple(f"{col}_" for col in CATEGORICAL_FEATURES))]
         vocab = {
             col: [r["feature"].removeprefix(f"{col}_") for r in rows if r["feature"].startswith(f"{col}_")]
             for col in CATEGORICAL_FEATURES
         }
-        return cls(vocab, {r["feature"]: r["mean"] for r in numeric}, {r["feature"]: r["scale"] for r in numeric})
+        means, scales = ({r["feature"]: r[part] for r in numeric} for part in ("mean", "scale"))
+        return cls(vocab, means, scales, [r["feature"] for r in numeric])
 
 
-def fit_preprocessor(train_feats: DataFrame) -> Preprocessor:
-    """Learns vocabularies and population statistics from engineered training rows."""
+def fit_preprocessor(train_feats: DataFrame, extra_numeric: list[str] | None = None) -> Preprocessor:
+    """Learns vocabularies and population statistics from engineered training rows.
+
+    ``extra_numeric`` names numeric inputs beyond the standard five.
+    """
+    numeric = NUMERIC_FEATURES + (extra_numeric or [])
     aggs = [F.collect_set(c).alias(c) for c in CATEGORICAL_FEATURES]
-    for c in NUMERIC_FEATURES:
+    for c in numeric:
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"mean_{c}"), F.stddev_pop(x).alias(f"sd_{c}")]
     row = train_feats.agg(*aggs).first()
     vocab = {c: sorted_values(row[c]) for c in CATEGORICAL_FEATURES}
-    means = {c: float(row[f"mean_{c}"] or 0.0) for c in NUMERIC_FEATURES}
-    scales = {c: float(row[f"sd_{c}"]) if row[f"sd_{c}"] else 1.0 for c in NUMERIC_FEATURES}
-    return Preprocessor(vocab, means, scales)
+    means = {c: float(row[f"mean_{c}"] or 0.0) for c in numeric}
+    scales = {c: float(row[f"sd_{c}"]) if row[f"sd_{c}"] else 1.0 for c in numeric}
+    return Preprocessor(vocab, means, scales, numeric)
 
 
 def one_hot_encode(feats: DataFrame, prep: Preprocessor) -> DataFrame:

@@ -30,16 +30,18 @@ log = logging.getLogger(__name__)
 MODEL_NAMES = ["logistic_regression", "random_forest"]
 
 
-# Partitions of the training rows; raise it with the size of the training set.
-TRAINING_PARTITIONS = 32
+# Training rows per partition, and the fewest partitions of a small table.
+ROWS_PER_PARTITION = 250_000
+MIN_PARTITIONS = 8
 
 
-def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
-    """Training input dealt out by its values into a fixed number of ordered partitions.
+def spread(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Training input dealt out by its values into ordered partitions of bounded size.
 
-    Bootstrap samples depend on the partitions, so the same rows give the same
-    forest on any cluster.
+    Their number follows from the number of rows alone. Bootstrap samples depend on
+    the partitions, so the same rows give the same forest on any cluster.
     """
+    partitions = max(MIN_PARTITIONS, -(-df.count() // rows_per_partition))
     return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
@@ -73,15 +75,35 @@ def fit_both(p: Prepared, work: str | None = None, trees: int = 200, seed: int =
     if work:
         lr.write().overwrite().save(f"{work}/models/logistic_regression")
         rf.write().overwrite().save(f"{work}/models/random_forest")
-        p.prep.layout(p.train.sparkSession).write.mode("overwrite").parquet(f"{work}/models/preprocessor")
+        save_preprocessor(p.train.sparkSession, p.prep, work)
     return lr, rf
 
 
-def score_with_saved(spark: SparkSession, tx: DataFrame, work: str, model: str = "logistic_regression") -> DataFrame:
-    """Fraud probability and predicted class of each transaction, by a model that :func:`fit_both` saved under ``work``."""
+def save_preprocessor(spark: SparkSession, prep: Preprocessor, work: str) -> None:
+    prep.layout(spark).write.mode("overwrite").parquet(f"{work}/models/preprocessor")
+
+
+def fit_and_save_logistic(spark: SparkSession, feats: DataFrame, work: str) -> tuple[Preprocessor, LogisticRegressionModel]:
+    """Fits preprocessing and the logistic model on all engineered rows ``feats`` and saves both under ``work``."""
+    rows = spread(feats)
+    prep = fit_preprocessor(rows)
+    weighted, total = models.with_weights(prep.transform(rows))
+    lr = models.fit_logistic(weighted, total)
+    lr.write().overwrite().save(f"{work}/models/logistic_regression")
+    save_preprocessor(spark, prep, work)
+    return prep, lr
+
+
+def load_saved(spark: SparkSession, work: str, model: str = "logistic_regression"):
+    """The preprocessing and the model that a training job saved under ``work``."""
     prep = Preprocessor.from_layout(spark.read.parquet(f"{work}/models/preprocessor"))
     loader = {"logistic_regression": LogisticRegressionModel, "random_forest": RandomForestClassificationModel}[model]
-    fitted = loader.load(f"{work}/models/{model}")
+    return prep, loader.load(f"{work}/models/{model}")
+
+
+def score_with_saved(spark: SparkSession, tx: DataFrame, work: str, model: str = "logistic_regression") -> DataFrame:
+    """Fraud probability and predicted class of each transaction, by a saved model."""
+    prep, fitted = load_saved(spark, work, model)
     return models.score(fitted, prep.transform(engineer_features(tx))).select("transaction_id", "score", "prediction")
 
 
@@ -96,6 +118,12 @@ def scored_test(p: Prepared, fitted: dict) -> DataFrame:
     return out
 
 
+def store_scores(scored: DataFrame, work: str) -> DataFrame:
+    """Scored rows written under ``work`` and read back, so that no metric scores them again."""
+    scored.write.parquet(f"{work}/scored")
+    return scored.sparkSession.read.parquet(f"{work}/scored")
+
+
 def evaluate(scored: DataFrame) -> DataFrame:
     """Per model: test rows, frauds, AUC, AP, and the fraud class's precision,
     recall and F1 at the 0.5 threshold."""
@@ -118,9 +146,7 @@ def model_training_job(spark: SparkSession, tx: DataFrame, work: str, trees: int
     classification reports and top forest features, and returns hold-out quality."""
     p = prepare(spark, tx, work)
     lr, rf = fit_both(p, work, trees)
-    scored = scored_test(p, {"logistic_regression": lr, "random_forest": rf})
-    scored.write.parquet(f"{work}/scored")
-    scored = spark.read.parquet(f"{work}/scored")
+    scored = store_scores(scored_test(p, {"logistic_regression": lr, "random_forest": rf}), work)
     renamed = scored.withColumnRenamed("model", "model_version")
     for r in confusion_matrix(renamed).collect():
         log.info("confusion %s actual %s predicted %s: %s", r.model_version, r.actual, r.predicted, r.n)
@@ -193,7 +219,8 @@ def run_compare_models(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "compare")
     p = prepare(spark, transactions(spark, root), work)
     lr, rf = fit_both(p)
-    return evaluate(scored_test(p, {"logistic_regression": lr, "random_forest": rf})).select("model", "roc_auc", "average_precision")
+    scored = store_scores(scored_test(p, {"logistic_regression": lr, "random_forest": rf}), work)
+    return evaluate(scored).select("model", "roc_auc", "average_precision")
 
 
 def run_score_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -221,12 +248,7 @@ def run_fit_forest(spark: SparkSession, root: str) -> DataFrame:
 
 def run_fit_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Fits the logistic model on every row, saves it and returns its coefficients."""
-    work = new_run_dir(spark, "logistic")
-    feats = spread(engineer_features(transactions(spark, root)))
-    prep = fit_preprocessor(feats)
-    weighted, total = models.with_weights(prep.transform(feats))
-    lr = models.fit_logistic(weighted, total)
-    lr.write().overwrite().save(f"{work}/models/logistic_regression")
+    prep, lr = fit_and_save_logistic(spark, engineer_features(transactions(spark, root)), new_run_dir(spark, "logistic"))
     return models.coefficients(lr, prep, spark)
 
 

@@ -57,8 +57,8 @@ class FeedStore:
         return self.path("_checkpoint")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's partition of the table at ``path``."""
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace this batch's partition of the table at ``path``; repeating a batch changes nothing."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -198,7 +198,7 @@ def run_quarantine(spark: SparkSession, stream: DataFrame, store: FeedStore) ->
     counts = (
         quarantine_counts_stream(stream)
         .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: _write_batch(df, store.path("quarantine_counts"), bid))
+        .foreachBatch(lambda df, bid: write_batch(df, store.path("quarantine_counts"), bid))
         .option("checkpointLocation", store.path("_checkpoint_counts"))
         .trigger(availableNow=True)
         .start()

@@ -11,7 +11,7 @@ from txn_analytics.sources.tables import table_path, transactions
 from txn_analytics.streaming import feed_stream as fs
 
 
-def _feed(spark: SparkSession, root: str) -> DataFrame:
+def feed_table_stream(spark: SparkSession, root: str) -> DataFrame:
     """The ``txn_feed`` table under ``root``, one file or a folder of files, read as a stream."""
     path = table_path(root, "txn_feed")
     if is_folder(spark, path):
@@ -22,31 +22,31 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 
 def run_feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     store = fs.FeedStore(new_run_dir(spark, "feed-ingest"))
-    fs.run_ingest(spark, _feed(spark, root), store)
+    fs.run_ingest(spark, feed_table_stream(spark, root), store)
     return fs.ingested(spark, store, transactions(spark, root))
 
 
 def run_stream_hourly_fraud_counts(spark: SparkSession, root: str) -> DataFrame:
     store = fs.FeedStore(new_run_dir(spark, "feed-hourly"))
-    fs.run_ingest(spark, _feed(spark, root), store)
+    fs.run_ingest(spark, feed_table_stream(spark, root), store)
     return fs.hourly_fraud_counts(spark, store)
 
 
 def run_stream_category_totals(spark: SparkSession, root: str) -> DataFrame:
     store = fs.FeedStore(new_run_dir(spark, "feed-category"))
-    fs.run_ingest(spark, _feed(spark, root), store)
+    fs.run_ingest(spark, feed_table_stream(spark, root), store)
     return fs.category_totals(spark, store)
 
 
 def run_stream_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     store = fs.FeedStore(new_run_dir(spark, "feed-alerts"))
-    fs.run_alerts(spark, _feed(spark, root), store)
+    fs.run_alerts(spark, feed_table_stream(spark, root), store)
     return alert_store.read_by_day(spark, store.path("alerts"))
 
 
 def run_stream_quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
     store = fs.FeedStore(new_run_dir(spark, "feed-quarantine"))
-    fs.run_quarantine(spark, _feed(spark, root), store)
+    fs.run_quarantine(spark, feed_table_stream(spark, root), store)
     return fs.quarantine_counts(spark, store)
 
 

@@ -13,7 +13,6 @@ other text, however long, is read whole. Without labelled texts all are ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ SAMPLE_DOCS = 3000
 # Share of right predictions that scores at the rejection limit must reach.
 ACCEPTED_PRECISION = 0.9
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -94,7 +92,7 @@ def train(x: np.ndarray, y: np.ndarray, languages: tuple[str, ...], epochs: int
     down = np.argsort(-score)
     precise = np.flatnonzero(np.cumsum(right[down]) >= ACCEPTED_PRECISION * np.arange(1, len(down) + 1))
     limit = float(score[down][precise[-1]]) if len(precise) else 1.0
-    return LanguageModel(languages, (weights / temperature).astype(np.float32), bias / np.float32(temperature), min(limit, 0.5))
+    return LanguageModel(languages, (weights / temperature).astype(np.float32), bias / np.float32(temperature), limit)
 
 
 def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
@@ -135,7 +133,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             for texts in slices(frame["text"]):
                 part = frame.iloc[at : at + len(texts)]
                 at += len(texts)
-                known = np.array([model is not None and isinstance(t, str) and LETTER.search(t) is not None for t in part["text"]], bool)
+                known = np.array([model is not None and isinstance(t, str) and any(map(str.isalpha, t)) for t in part["text"]], bool)
                 lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
                 if known.any():
                     p = model.probabilities(subword_histograms(texts))[known]

@@ -5,7 +5,8 @@ is found where it begins and ends at a sentence end or a line break; between, it
 may run over any number of lines, so headings, list items and comment marks
 around it do not hide it. A document's known sentences, in order of appearance,
 form a sequence of identifiers, and a license is recognised when the sentences of
-its rule appear in that sequence in the rule's order.
+its rule appear in that sequence in the rule's order. Sentences that complete a longer
+rule do not count for a shorter one that it begins with.
 
 Null and empty texts, and texts without known sentences, have no license;
 repeated rows each get their result.
@@ -74,6 +75,10 @@ RULES = (
     # Not a license; listed so that such texts differ from those without any notice.
     ("All-Rights-Reserved", ("reserved",)),
 )
+# One-line tags that name a license by its identifier.
+TAGGED = sorted({license_id for license_id, _ in RULES} - {"All-Rights-Reserved"} | {"GPL-2.0-only", "GPL-3.0-only"})
+SENTENCES |= {f"tag-{license_id}": f"SPDX-License-Identifier: {license_id}" for license_id in TAGGED}
+RULES += tuple((license_id, (f"tag-{license_id}",)) for license_id in TAGGED)
 # A sentence ends at a full stop, colon, semicolon, exclamation or question mark before a space, and may end at a line break.
 SENTENCE_END = r"[.:;!?]\s|[\n\r]"
 
@@ -87,7 +92,7 @@ def known_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Colu
     names = {normalised(wording): name for name, wording in sentences.items()}
     # Words with one character between them: a line feed where a sentence can end, else a space.
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), SENTENCE_END, "\n"), r"[^a-z0-9\n]+", " ")
-    plain = F.concat(F.lit("\n"), F.regexp_replace(plain, r" ?\n[ \n]*", "\n"), F.lit("\n"))
+    plain = F.regexp_replace(F.concat(F.lit("\n"), plain, F.lit("\n")), r" ?\n[ \n]*", "\n")
     # The longest first, as some sentences begin with another.
     wordings = "|".join(w.replace(" ", r"[ \n]") for w in sorted(names, key=len, reverse=True))
     found = F.regexp_extract_all(plain, F.lit(rf"\n({wordings})(?= ?\n)"), F.lit(1))
@@ -95,11 +100,23 @@ def known_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Colu
     return F.transform(found, lambda s: F.element_at(table, F.translate(s, "\n", " ")))
 
 
+def _without_longer_rules(sequence: Column, steps: tuple[str, ...], rules: tuple[tuple[str, tuple[str, ...]], ...]) -> Column:
+    """``sequence`` less the sentences of rules that begin with ``steps`` and go on, which name another license."""
+    for _, longer in rules:
+        if len(longer) > len(steps) and longer[: len(steps)] == steps:
+            between = f"(?:(?!<{re.escape(longer[0])}>).)*?"
+            sequence = F.regexp_replace(sequence, between.join(f"<{re.escape(s)}>" for s in longer), "")
+    return sequence
+
+
 def recognise_licenses(docs: DataFrame, rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> DataFrame:
     """Per document row: ``sentences`` (known ones in order) and ``licenses`` (sorted, each once)."""
     rows = text_rows(docs).select("doc_id", known_sentences(F.col("text")).alias("sentences"))
     sequence = F.array_join(F.transform("sentences", lambda s: F.concat(F.lit("<"), s, F.lit(">"))), "")
-    holds = [F.when(sequence.like("%" + "%".join(f"<{s}>" for s in steps) + "%"), F.lit(license_id)) for license_id, steps in rules]
+    holds = [
+        F.when(_without_longer_rules(sequence, steps, rules).like("%" + "%".join(f"<{s}>" for s in steps) + "%"), F.lit(license_id))
+        for license_id, steps in rules
+    ]
     licenses = F.array_sort(F.array_distinct(F.array_compact(F.array(*holds))))
     return rows.select("doc_id", "sentences", licenses.alias("licenses"))
 

@@ -3,7 +3,8 @@
 Rows come from ``spark.range``; every field is a seeded uniform draw hashed
 from (seed, row number, field), so the same seed and size give the same rows
 whatever the partitioning. Categories, merchants and amount ranges come from a
-merchant catalog, a small reference table that is read once into literal arrays.
+merchant catalog of any size: its merchants are numbered within their category on
+the cluster, and each row is joined to the numbers it draws.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_analytics.functions.draws import uniform
+from txn_analytics.functions.sizing import small_side
+from txn_analytics.operators.sampling import class_rank
 from txn_analytics.schema import TRANSACTION_COLUMNS
 
 # Countries of legitimate rows: France five times in nine, then Belgium,
@@ -41,9 +44,6 @@ CITY_SYLLABLES = ["Bel", "Mont", "Ville", "Saint", "Roche", "Font", "Val", "Beau
 # Rows generated per task.
 ROWS_PER_PARTITION = 2_000_000
 
-# Largest merchant catalog read into literal arrays.
-MAX_CATALOG_ROWS = 100_000
-
 _FIELDS = {name: i for i, name in enumerate(
     ["fraud", "category", "merchant", "amount", "country", "hour", "day", "minute", "second", "card", "city1", "city2"]
 )}
@@ -58,6 +58,23 @@ def _pick(values: Column, u: Column) -> Column:
     return F.element_at(values, (F.floor(u * F.size(values)) + 1).cast("int"))
 
 
+def number_catalog(catalog: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The catalog's categories, numbered from 0, and its merchants, numbered from 0 within their category.
+
+    Numbers depend on the seed and the names only, not on partitions or order.
+    """
+    groups = catalog.groupBy("category").agg(
+        F.count(F.lit(1)).alias("merchants"),
+        F.min("min_amount").cast("double").alias("low"),
+        F.max("max_amount").cast("double").alias("high"),
+    )
+    categories = class_rank(groups.withColumn("all", F.lit(0)), "all", "category", seed).drop("all").withColumnRenamed("class_rank", "category_no")
+    numbers = categories.select(F.col("category").alias("name"), "category_no")
+    merchants = class_rank(catalog.select("merchant", "category"), "category", "merchant", seed)
+    merchants = merchants.join(numbers, F.col("category").eqNullSafe(F.col("name")))
+    return categories, merchants.select("category_no", F.col("class_rank").alias("merchant_no"), "merchant")
+
+
 def synthesize_transactions(
     spark: SparkSession,
     catalog: DataFrame,
@@ -77,21 +94,14 @@ def synthesize_transactions(
     above; the date is uniform over the 30 days before ``as_of``; minute and
     second are uniform; the card is uniform over 1 to ``cards``.
     """
-    rows = catalog.select("merchant", "category", "min_amount", "max_amount").limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError("merchant catalog too large to inline")
-    categories = sorted({r.category for r in rows})
-    merchants = [sorted(r.merchant for r in rows if r.category == c) for c in categories]
-    lows = [float(min(r.min_amount for r in rows if r.category == c)) for c in categories]
-    highs = [float(max(r.max_amount for r in rows if r.category == c)) for c in categories]
+    categories, merchants = number_catalog(catalog, seed)
+    n_categories = categories.count()
 
     def lit_array(values):
         return F.array(*[F.lit(v) for v in values])
 
-    cat_idx = (F.floor(_draw(seed, "category") * len(categories)) + 1).cast("int")
     fraud = _draw(seed, "fraud") < F.lit(fraud_rate)
-    lo = F.element_at(lit_array(lows), cat_idx)
-    hi = F.element_at(lit_array(highs), cat_idx)
+    lo, hi = F.col("low"), F.col("high")
     u_amount = _draw(seed, "amount")
     f_lo, f_hi = FRAUD_AMOUNT_FACTORS
     amount = F.when(fraud, hi * f_lo + u_amount * hi * (f_hi - f_lo)).otherwise(lo + u_amount * (hi - lo))
@@ -109,14 +119,17 @@ def synthesize_transactions(
                     F.lower(_pick(lit_array(CITY_SYLLABLES), _draw(seed, "city2"))))
     if partitions is None:
         partitions = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
-    out = spark.range(1, n + 1, numPartitions=partitions).select(
+    rows = spark.range(1, n + 1, numPartitions=partitions)
+    rows = rows.withColumn("category_no", F.floor(_draw(seed, "category") * n_categories)).join(small_side(categories), "category_no")
+    rows = rows.withColumn("merchant_no", F.floor(_draw(seed, "merchant") * F.col("merchants")))
+    out = rows.join(small_side(merchants), ["category_no", "merchant_no"]).select(
         F.format_string("TXN-%08d", F.col("id")).alias("transaction_id"),
         ts.alias("timestamp"),
         F.format_string("CARD-%06d", (F.floor(_draw(seed, "card") * cards) + 1).cast("int")).alias("card_id"),
         F.round(amount, 2).cast("decimal(12,2)").alias("amount"),
         F.lit("EUR").alias("currency"),
-        _pick(F.element_at(F.array(*[lit_array(m) for m in merchants]), cat_idx), _draw(seed, "merchant")).alias("merchant"),
-        F.element_at(lit_array(categories), cat_idx).alias("category"),
+        "merchant",
+        "category",
         F.when(fraud, _pick(lit_array(FRAUD_COUNTRIES), _draw(seed, "country")))
         .otherwise(_pick(lit_array(LEGIT_COUNTRIES), _draw(seed, "country")))
         .alias("country"),

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from txn_analytics.functions.naive_time import iso_seconds
 from txn_analytics.functions.csvline import field_value, quote_field, raw_fields, strip_cr
+from txn_analytics.functions.parsing import parse_amount, parse_label, parse_timestamp
 from txn_analytics.operators.validation import EXACT_LENGTH, MAX_LENGTH, typed_columns
 from txn_analytics.schema import CSV_HEADER, RAW_TRANSACTIONS_SCHEMA, TRANSACTION_COLUMNS, TRANSACTIONS_SCHEMA
 
@@ -46,7 +47,18 @@ def split_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _raw_columns() -> list[Column]:
+def distinct_records(lines: DataFrame) -> DataFrame:
+    """Records of ``lines``, rows equal in file, number and text taken once, with raw fields and field count.
+
+    Unlike :func:`split_records`, two texts under one line number are two records.
+    """
+    texts = lines.select("file_name", "line_no", strip_cr(F.col("line")).alias("text")).distinct()
+    fields = texts.where((F.col("text") != "") & (F.col("text") != CSV_HEADER)).withColumn("fields", raw_fields(F.col("text")))
+    return fields.withColumn("n_fields", F.coalesce(F.size("fields"), F.lit(-1)))
+
+
+def raw_columns() -> list[Column]:
+    """The ten values of a split record, as text."""
     return [field_value(F.col("fields")[i]).alias(name) for i, name in enumerate(TRANSACTION_COLUMNS)]
 
 
@@ -109,7 +121,7 @@ def without_excess_spaces(value: Column, name: str) -> Column:
 
 def records_to_rows(records: DataFrame) -> DataFrame:
     """Typed transaction rows of the split records with exactly ten fields."""
-    raw = records.filter(F.col("n_fields") == FIELD_COUNT).select("file_name", "line_no", *_raw_columns())
+    raw = records.filter(F.col("n_fields") == FIELD_COUNT).select("file_name", "line_no", *raw_columns())
     return raw.select("file_name", "line_no", *typed_columns(blank_text_is_null=False))
 
 
@@ -163,33 +175,35 @@ def load_violations(lines: DataFrame) -> DataFrame:
 
 def record_violations(recs: DataFrame) -> DataFrame:
     """:func:`load_violations` over records already split by :func:`split_records`."""
-    return value_violations(recs, recs.filter(F.col("n_fields") == FIELD_COUNT).select(*_raw_columns()))
+    return value_violations(recs, recs.filter(F.col("n_fields") == FIELD_COUNT).select(*raw_columns()))
 
 
-def value_violations(recs: DataFrame, ok: DataFrame) -> DataFrame:
-    """Violations among ``recs``, of which ``ok`` holds the ten raw values of those with the right number of fields."""
-    typed = ok.select(
-        "*",
-        *[c.alias(f"_{c_name}") for c, c_name in zip(typed_columns(False), TRANSACTION_COLUMNS)],
-    )
-    c = F.col
+def broken_rules(raw: dict[str, Column]) -> dict[str, Column]:
+    """For each load rule on a single record's values, whether the ten ``raw`` texts break it."""
     L = F.char_length
+    timestamp, amount, label = parse_timestamp(raw["timestamp"]), parse_amount(raw["amount"]), parse_label(raw["is_fraud"])
     checks = {
-        "id_null": c("transaction_id").isNull(),
-        "id_length": L(c("transaction_id")) > 20,
-        "timestamp": c("_timestamp").isNull(),
-        "card_null": c("card_id").isNull(),
-        "card_length": L(c("card_id")) > 20,
-        "amount": c("_amount").isNull(),
-        "amount_negative": c("_amount") < 0,
-        "currency": F.coalesce(L(c("currency")) != 3, F.lit(True)),
-        "merchant": c("merchant").isNull() | (L(c("merchant")) > 100),
-        "category": c("category").isNull() | (L(c("category")) > 50),
-        "country": F.coalesce(L(c("country")) != 2, F.lit(True)),
-        "city_length": L(c("city")) > 100,
-        "label": c("_is_fraud").isNull(),
+        "id_null": raw["transaction_id"].isNull(),
+        "id_length": L(raw["transaction_id"]) > 20,
+        "timestamp": timestamp.isNull(),
+        "card_null": raw["card_id"].isNull(),
+        "card_length": L(raw["card_id"]) > 20,
+        "amount": amount.isNull(),
+        "amount_negative": amount < 0,
+        "currency": F.coalesce(L(raw["currency"]) != 3, F.lit(True)),
+        "merchant": raw["merchant"].isNull() | (L(raw["merchant"]) > 100),
+        "category": raw["category"].isNull() | (L(raw["category"]) > 50),
+        "country": F.coalesce(L(raw["country"]) != 2, F.lit(True)),
+        "city_length": L(raw["city"]) > 100,
+        "label": label.isNull(),
     }
-    per_rule = typed.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(r) for r, cond in checks.items()])
+    return {rule: F.coalesce(broken, F.lit(False)) for rule, broken in checks.items()}
+
+
+def value_violations(recs: DataFrame, ok: DataFrame) -> DataFrame:
+    """Violations among ``recs``, of which ``ok`` holds the ten raw values of those with the right number of fields."""
+    checks = broken_rules({name: F.col(name) for name in TRANSACTION_COLUMNS})
+    per_rule = ok.agg(*[F.count_if(broken).alias(rule) for rule, broken in checks.items()])
     bad_fields = recs.agg(F.count_if(F.col("n_fields") != FIELD_COUNT).alias("fields"))
     dupes = (
         ok.filter(F.col("transaction_id").isNotNull())

@@ -12,7 +12,7 @@ from tests.conftest import DATA_DIR
 from tests.oracle import assert_matches, duckdb_rows, normalise, same_row
 from txn_analytics.sources.tables import read_table, transactions
 from txn_analytics.streaming import feed_stream as fs
-from txn_analytics.streaming import jobs
+from txn_analytics.streaming import jobs, totals
 
 CASES = [
     (jobs.run_feed_stream_ingest, jobs.FEED_STREAM_INGEST_SQL),
@@ -35,6 +35,12 @@ def _land(feed, folder, part):
     feed.filter(F.col("feed_offset") % 4 == part).coalesce(1).write.mode("append").parquet(folder)
 
 
+def _same_rows(df, sql, root):
+    _, want = duckdb_rows(sql, root)
+    left, right = normalise([tuple(r) for r in df.collect()]), normalise(want)
+    assert len(left) == len(right) and all(same_row(a, b) for a, b in zip(left, right))
+
+
 def test_interleaved_files_and_restarts_lose_nothing(spark, mid_dir, tmp_path):
     feed, facts = read_table(spark, mid_dir, "txn_feed"), transactions(spark, mid_dir)
     root, store = str(tmp_path / "tables"), fs.FeedStore(str(tmp_path / "store"))
@@ -42,13 +48,18 @@ def test_interleaved_files_and_restarts_lose_nothing(spark, mid_dir, tmp_path):
     for part in (2, 0, 3, 1):
         _land(feed, landing, part)
         fs.run_ingest(spark, fs.feed_stream(spark, landing), store)
-    _, want = duckdb_rows(jobs.FEED_STREAM_INGEST_SQL, mid_dir)
-    left, right = normalise([tuple(r) for r in fs.ingested(spark, store, facts).collect()]), normalise(want)
-    assert len(left) == len(right) and all(same_row(a, b) for a, b in zip(left, right))
-    corrections = fs.corrections(spark, store, facts)
-    assert corrections.columns == fs.valid_rows(spark, store).columns
-    assert corrections.count() == fs.valid_rows(spark, store).count() - len(left) > 0
-    assert fs.facts_with_feed(spark, store, facts).count() == facts.count() + len(left)
+        totals.run_totals(spark, fs.feed_stream(spark, landing), store)
+        tables = fs.publish_ingest(spark, store, facts)
+    # Publishing again changes nothing.
+    tables = fs.publish_ingest(spark, store, facts)
+    accepted = tables.read(fs.ACCEPTED)
+    _same_rows(accepted, jobs.FEED_STREAM_INGEST_SQL, mid_dir)
+    n = accepted.count()
+    assert tables.read(fs.CORRECTIONS).count() == fs.valid_rows(spark, store).count() - n > 0
+    assert tables.read(fs.FACTS).count() == tables.read(fs.FACTS).select("transaction_id").distinct().count() == facts.count() + n
+    # Rows that an earlier one replaced are taken off the totals again.
+    _same_rows(totals.hourly_fraud_counts(spark, store), jobs.STREAM_HOURLY_FRAUD_COUNTS_SQL, mid_dir)
+    _same_rows(totals.category_totals(spark, store), jobs.STREAM_CATEGORY_TOTALS_SQL, mid_dir)
     # The same feed as a folder table gives the same totals as its single file.
     same = jobs.run_stream_hourly_fraud_counts(spark, root).exceptAll(jobs.run_stream_hourly_fraud_counts(spark, mid_dir))
     assert same.count() == 0

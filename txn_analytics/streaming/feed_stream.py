@@ -19,17 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txn_analytics.functions.exact import pct_2dp
 from txn_analytics.operators.alerts import as_alerts
 from txn_analytics.operators.validation import ROW_RULES, conform_transactions, with_violations
 from txn_analytics.schema import TRANSACTION_COLUMNS
 from txn_analytics.sources import alert_store
+from txn_analytics.sources.snapshots import Snapshot, Store, Table
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("feed_offset", T.LongType()), T.StructField("received_at", T.TimestampNTZType())]
     + [T.StructField(c, T.StringType()) for c in TRANSACTION_COLUMNS]
 )
 
+# Tables of an ingest: the fact table with the feed's rows appended, those rows with their offsets, and later rows of known ids.
+FACTS, ACCEPTED, CORRECTIONS = "card_txns", "accepted_rows", "corrections"
+
 PAYLOAD = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
 
 
@@ -81,43 +84,12 @@ def ingested(spark: SparkSession, store: FeedStore, known_ids: DataFrame | None
     return first.select(F.col("first.feed_offset").alias("feed_offset"), "transaction_id", *[F.col(f"first.{c}").alias(c) for c in PAYLOAD])
 
 
-def corrections(spark: SparkSession, store: FeedStore, known_ids: DataFrame | None = None) -> DataFrame:
-    """Valid rows, with all their columns, of ids that an earlier row or the fact table already had."""
-    accepted = ingested(spark, store, known_ids).select("transaction_id", "feed_offset")
-    later = valid_rows(spark, store).join(accepted, ["transaction_id", "feed_offset"], "left_anti")
-    return later.select("feed_offset", *TRANSACTION_COLUMNS)
-
-
-def facts_with_feed(spark: SparkSession, store: FeedStore, facts: DataFrame) -> DataFrame:
-    """The fact table with the accepted rows appended."""
-    return facts.unionByName(ingested(spark, store, facts).select(*TRANSACTION_COLUMNS))
-
-
 def hour_start(ts):
     """A naive timestamp truncated to its hour, built from its own fields so no
     session time zone (or its daylight-saving gaps) can shift it."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def by_hour(rows: DataFrame) -> DataFrame:
-    fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
-    return rows.groupBy(hour_start(F.col("timestamp")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(fraud).alias("frauds"),
-        F.sum("amount").alias("amount"),
-        F.sum(F.when(fraud, F.col("amount"))).alias("fraud_amount"),
-    )
-
-
-def by_category(rows: DataFrame) -> DataFrame:
-    fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
-    return rows.groupBy("category").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.count_if(fraud).alias("fraud_count"),
-        F.sum("amount").alias("total_amount"),
-    )
-
-
 def run_ingest(spark: SparkSession, stream: DataFrame, store: FeedStore) -> None:
     """Consumes everything available, then stops; a rerun resumes from the checkpoints."""
     checked = with_violations(conform_transactions(stream, keep=["received_at"]))
@@ -137,24 +109,24 @@ def run_ingest(spark: SparkSession, stream: DataFrame, store: FeedStore) -> None
         query.awaitTermination()
 
 
-def hourly_fraud_counts(spark: SparkSession, store: FeedStore) -> DataFrame:
-    """Accepted rows, frauds and amounts per event hour."""
-    return by_hour(ingested(spark, store)).select(
-        "window_start",
-        "rows",
-        "frauds",
-        F.col("amount").cast("decimal(18,2)").alias("amount"),
-        F.coalesce("fraud_amount", F.lit(0)).cast("decimal(18,2)").alias("fraud_amount"),
-    ).orderBy("window_start")
-
-
-def category_totals(spark: SparkSession, store: FeedStore) -> DataFrame:
-    """Per-category totals of accepted rows."""
-    return (
-        by_category(ingested(spark, store))
-        .withColumn("total_amount", F.col("total_amount").cast("decimal(18,2)"))
-        .withColumn("fraud_rate_pct", pct_2dp(F.col("fraud_count"), F.col("total_transactions")))
-    )
+def publish_ingest(spark: SparkSession, store: FeedStore, facts: DataFrame) -> Store:
+    """Appends the accepted rows to the fact table and writes the corrections, in one step; returns the tables.
+
+    The first call loads ``facts`` into the store; later ones leave these rows where
+    they are. The feed's own part of the fact table is written anew each time, because an
+    earlier row may still arrive and take a later one's place.
+    """
+    tables = Store(spark, store.path("tables"))
+    base = tables.current()
+    loaded = base.tables[FACTS] if FACTS in base.tables else tables.stage(facts.select(*TRANSACTION_COLUMNS))
+    loaded = Table(loaded.schema, None, {"": loaded.folders[""]})
+    known = tables.read(FACTS, Snapshot(tables={FACTS: loaded})).select("transaction_id")
+    accepted = tables.stage(ingested(spark, store, known))
+    found = tables.read(ACCEPTED, Snapshot(tables={ACCEPTED: accepted})).select("transaction_id", "feed_offset")
+    corrected = tables.stage(valid_rows(spark, store).join(found, ["transaction_id", "feed_offset"], "left_anti").select("feed_offset", *TRANSACTION_COLUMNS))
+    appended = Table(loaded.schema, None, loaded.folders | {"feed": accepted.folders[""]})
+    tables.commit(base, {FACTS: appended, ACCEPTED: accepted, CORRECTIONS: corrected})
+    return tables
 
 
 def alert_batch(spark: SparkSession, batch: DataFrame, store: FeedStore) -> None:

@@ -9,6 +9,7 @@ from txn_analytics.session import is_folder, new_run_dir
 from txn_analytics.sources import alert_store
 from txn_analytics.sources.tables import table_path, transactions
 from txn_analytics.streaming import feed_stream as fs
+from txn_analytics.streaming import totals
 
 
 def feed_table_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -23,19 +24,19 @@ def feed_table_stream(spark: SparkSession, root: str) -> DataFrame:
 def run_feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     store = fs.FeedStore(new_run_dir(spark, "feed-ingest"))
     fs.run_ingest(spark, feed_table_stream(spark, root), store)
-    return fs.ingested(spark, store, transactions(spark, root))
+    return fs.publish_ingest(spark, store, transactions(spark, root)).read(fs.ACCEPTED)
 
 
 def run_stream_hourly_fraud_counts(spark: SparkSession, root: str) -> DataFrame:
     store = fs.FeedStore(new_run_dir(spark, "feed-hourly"))
-    fs.run_ingest(spark, feed_table_stream(spark, root), store)
-    return fs.hourly_fraud_counts(spark, store)
+    totals.run_totals(spark, feed_table_stream(spark, root), store)
+    return totals.hourly_fraud_counts(spark, store)
 
 
 def run_stream_category_totals(spark: SparkSession, root: str) -> DataFrame:
     store = fs.FeedStore(new_run_dir(spark, "feed-category"))
-    fs.run_ingest(spark, feed_table_stream(spark, root), store)
-    return fs.category_totals(spark, store)
+    totals.run_totals(spark, feed_table_stream(spark, root), store)
+    return totals.category_totals(spark, store)
 
 
 def run_stream_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:

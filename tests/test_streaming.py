@@ -65,6 +65,25 @@ def test_interleaved_files_and_restarts_lose_nothing(spark, mid_dir, tmp_path):
     assert same.count() == 0
 
 
+def _batches(stream, folder):
+    sizes = []
+    query = (
+        stream.writeStream.foreachBatch(lambda df, _: sizes.append(df.count()))
+        .option("checkpointLocation", str(folder)).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return sizes
+
+
+def test_small_feed_files_share_a_batch(spark, small_dir, tmp_path):
+    feed = read_table(spark, small_dir, "txn_feed")
+    landing = str(tmp_path / "feed")
+    feed.repartition(12).write.parquet(landing)
+    assert _batches(fs.feed_stream(spark, landing), tmp_path / "one") == [feed.count()]
+    several = _batches(fs.feed_stream(spark, landing, batch_bytes=1), tmp_path / "several")
+    assert len(several) == 12 and sum(several) == feed.count()
+
+
 @pytest.mark.parametrize("tz", ["UTC", "America/New_York"])
 def test_hour_start_ignores_session_zone(spark, tz):
     before = spark.conf.get("spark.sql.session.timeZone")

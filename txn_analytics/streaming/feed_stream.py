@@ -1,7 +1,7 @@
 """Streaming ingest of the raw transaction feed.
 
 The feed is read with ``readStream`` from Parquet files, a bounded number of
-files per trigger. Rows are typed and checked with the batch operators; valid rows
+bytes per batch. Rows are typed and checked with the batch operators; valid rows
 and violating rows go to a table each through Spark's exactly-once file sink, so
 a restart neither loses nor repeats a row.
 
@@ -35,12 +35,16 @@ FACTS, ACCEPTED, CORRECTIONS = "card_txns", "accepted_rows", "corrections"
 
 PAYLOAD = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
 
+# Feed files read in one batch. Every batch opens and commits all of Spark's state and
+# rewrites what it touches in the stores, so many small files must share a batch.
+BATCH_BYTES = 512 * 1024**2
 
-def feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """The feed files in ``folder`` as a stream, oldest file first."""
+
+def feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The feed files in ``folder`` as a stream, oldest file first, about ``batch_bytes`` at a time."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("pathGlobFilter", glob)
         .parquet(folder)
     )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import DATA_DIR
 from tests.oracle import assert_matches
@@ -48,6 +50,21 @@ def test_velocity_window_edges(spark):
     }
 
 
+def test_velocity_of_a_busy_card(spark):
+    # One made-up card with a row every second: time must follow its rows, not rows times window length.
+    n = 80_000
+    tx = spark.range(n).select(
+        F.col("id").cast("string").alias("transaction_id"), F.lit("C1").alias("card_id"),
+        (F.lit("2025-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))).alias("timestamp"),
+        F.lit("0.01").cast("decimal(12,2)").alias("amount"),
+    )
+    start = time.monotonic()
+    i = F.col("transaction_id").cast("long")
+    right = (F.col("count_1h") == F.least(i, F.lit(3600))) & (F.col("count_24h") == i) & (F.col("amount_24h") * 100 == i)
+    assert card_velocity_features(tx).where(right).count() == n
+    assert time.monotonic() - start < 20
+
+
 def test_merchant_folding(spark):
     # Made-up names: case, inner and outer white space, accents, a missing name and one outside the catalog.
     names = ["Café Noir", "CAFÉ  NOIR ", "café noir\n", "Cafe Noir", None, " Kiosk", "Café Noir"]

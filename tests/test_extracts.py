@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import DATA_DIR
 from tests.oracle import assert_matches
 from txn_analytics.plans import extracts
+from txn_analytics.schema import CSV_HEADER
 from txn_analytics.sources import csv_extract
 from txn_analytics.sources.snapshots import Store
 from txn_analytics.sources.tables import transactions
@@ -128,3 +129,10 @@ def test_stopped_replacement_keeps_the_table(spark, tmp_path, monkeypatch):
     with pytest.raises(RuntimeError):
         extracts.load_csv_folder(spark, _write(tmp_path / "second", a=PLAIN), store, str(tmp_path / "s2"))
     assert [r["transaction_id"] for r in Store(spark, store).read(extracts.FACTS).collect()] == ["TXN-1"]
+
+
+def test_written_files_hold_a_bounded_number_of_records(spark, small_dir, tmp_path):
+    tx = transactions(spark, small_dir).limit(1000).coalesce(1)
+    csv_extract.write_transactions_csv(tx, str(tmp_path / "x"), records_per_file=300)
+    per_file = csv_extract.csv_records(spark, str(tmp_path / "x")).where(F.col("text") != CSV_HEADER).groupBy("file_name").count()
+    assert sorted(r["count"] for r in per_file.collect()) == [100, 300, 300, 300]

@@ -242,17 +242,25 @@ def format_transaction_lines(tx: DataFrame, columns: list[str] = TRANSACTION_COL
     return tx.select(F.concat_ws(",", *[special[c]() if c in special else text(c) for c in columns]).alias("line"))
 
 
-def write_transactions_csv(tx: DataFrame, path: str, columns: list[str] = TRANSACTION_COLUMNS) -> None:
+# Most records of a written file. A file whose fields may hold line breaks is read by one task.
+RECORDS_PER_FILE = 500_000
+
+
+def write_transactions_csv(
+    tx: DataFrame, path: str, columns: list[str] = TRANSACTION_COLUMNS, records_per_file: int = RECORDS_PER_FILE
+) -> None:
     """Replace the extract at ``path``: headed files of ``columns``, one record per row, LF ends.
 
-    Lines are formatted by :func:`format_transaction_lines`; Spark's CSV writer
-    only adds the header to each file, so its own quoting is switched off.
+    No file holds more than ``records_per_file`` records. Lines are formatted by
+    :func:`format_transaction_lines`; Spark's CSV writer only adds the header to each
+    file, so its own quoting is switched off.
     """
     (
         format_transaction_lines(tx, columns)
         .withColumnRenamed("line", ",".join(columns))
         .write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", records_per_file)
         .option("sep", "\u0001")
         .option("quote", "")
         .option("escape", "")

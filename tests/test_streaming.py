@@ -3,6 +3,7 @@ restart in the middle of the feed giving the same result."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -65,6 +66,18 @@ def test_interleaved_files_and_restarts_lose_nothing(spark, mid_dir, tmp_path):
     assert same.count() == 0
 
 
+def test_quarantine_counts_add_up_over_restarts_without_state(spark, mid_dir, tmp_path):
+    feed = read_table(spark, mid_dir, "txn_feed")
+    landing, store = str(tmp_path / "feed"), fs.FeedStore(str(tmp_path / "store"))
+    for part in (2, 0, 3, 1):
+        _land(feed, landing, part)
+        fs.run_quarantine(spark, fs.feed_stream(spark, landing), store)
+    _same_rows(fs.quarantine_counts(spark, store), jobs.STREAM_QUARANTINE_COUNTS_SQL, mid_dir)
+    quarantined = spark.read.parquet(store.path("quarantine"))
+    assert quarantined.count() == quarantined.select("feed_offset").distinct().count() > 0
+    assert os.path.exists(store.path("_checkpoint_quarantine/commits")) and not glob.glob(store.path("_checkpoint*/state"))
+
+
 def _batches(stream, folder):
     sizes = []
     query = (

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from txn_analytics.operators.alerts import as_alerts
 from txn_analytics.operators.validation import ROW_RULES, conform_transactions, with_violations
 from txn_analytics.schema import TRANSACTION_COLUMNS
+from txn_analytics.session import path_exists
 from txn_analytics.sources import alert_store
 from txn_analytics.sources.snapshots import Snapshot, Store, Table
 
@@ -75,6 +76,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def first_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Of each transaction id the row with the smallest offset: feed_offset and ``columns`` as the struct ``first``."""
+    return rows.groupBy("transaction_id").agg(F.min(F.struct("feed_offset", *columns)).alias("first"))
+
+
+def batch_partitions(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame:
+    """What the batches numbered below ``before`` left in the table at ``path``, which need not exist yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).where(F.col("batch_id") < before)
+
+
 def valid_rows(spark: SparkSession, store: FeedStore) -> DataFrame:
     """Every valid row of the feed so far."""
     return spark.read.parquet(store.path("valid"))
@@ -150,44 +163,47 @@ def run_alerts(spark: SparkSession, stream: DataFrame, store: FeedStore) -> None
     query.awaitTermination()
 
 
-def quarantine_counts_stream(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per arrival date, violating rows and the
-    violations of each rule. Spark keeps one state row per arrival date."""
-    bad = with_violations(conform_transactions(stream, keep=["received_at"])).filter(F.size("reasons") > 0)
+def violations_by_date(bad: DataFrame) -> DataFrame:
+    """Per arrival date: violating rows and the violations of each rule."""
     return bad.groupBy(F.to_date("received_at").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.array_contains("reasons", r)).alias(r) for r in ROW_RULES],
     )
 
 
+def quarantine_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: FeedStore) -> None:
+    """Writes the batch's violating rows to the quarantine table, and their counts beside it."""
+    bad = with_violations(conform_transactions(batch, keep=["received_at"])).filter(F.size("reasons") > 0)
+    write_batch(bad, store.path("quarantine"), batch_id)
+    if path_exists(spark, store.path("quarantine")):
+        schema = T.StructType([*bad.schema.fields, T.StructField("batch_id", T.LongType())])
+        written = spark.read.schema(schema).parquet(store.path("quarantine")).where(F.col("batch_id") == batch_id)
+        write_batch(violations_by_date(written), store.path("quarantine_counts"), batch_id)
+
+
 def run_quarantine(spark: SparkSession, stream: DataFrame, store: FeedStore) -> None:
-    """Two streaming queries on one source: the quarantine rows (exactly-once
-    file sink) and the per-date counts (complete output, one partition per batch)."""
-    bad = with_violations(conform_transactions(stream, keep=["received_at"])).filter(F.size("reasons") > 0)
-    rows = (
-        bad.writeStream.format("parquet")
-        .option("path", store.path("quarantine"))
+    """Quarantines everything available, then stops; a rerun goes on from the checkpoint.
+
+    A batch that is repeated after a stop replaces its rows and counts. Only the counts
+    are added up later, so no running state is kept.
+    """
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, batch_id: quarantine_batch(spark, batch, batch_id, store))
         .option("checkpointLocation", store.path("_checkpoint_quarantine"))
         .trigger(availableNow=True)
         .start()
     )
-    counts = (
-        quarantine_counts_stream(stream)
-        .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: write_batch(df, store.path("quarantine_counts"), bid))
-        .option("checkpointLocation", store.path("_checkpoint_counts"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    rows.awaitTermination()
-    counts.awaitTermination()
+    query.awaitTermination()
 
 
 def quarantine_counts(spark: SparkSession, store: FeedStore) -> DataFrame:
-    """Violations per arrival date and rule from the latest complete counts."""
-    counts = spark.read.parquet(store.path("quarantine_counts"))
-    latest = counts.agg(F.max("batch_id")).first()[0]
-    current = counts.filter(F.col("batch_id") == latest)
+    """Violations per arrival date and rule, summed over the batches."""
+    schema = ", ".join(["arrival_date date", "rows bigint", *[f"{r} bigint" for r in ROW_RULES]])
+    if path_exists(spark, store.path("quarantine_counts")):
+        counts = spark.read.schema(schema).parquet(store.path("quarantine_counts"))
+    else:
+        counts = spark.createDataFrame([], schema)
+    current = counts.groupBy("arrival_date").agg(*[F.sum(c).alias(c) for c in ("rows", *ROW_RULES)])
     stacked = F.explode(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("violations")) for r in ROW_RULES]))
     return (
         current.select("arrival_date", "rows", stacked.alias("_v"))

@@ -66,6 +66,12 @@ def test_interleaved_files_and_restarts_lose_nothing(spark, mid_dir, tmp_path):
     assert same.count() == 0
 
 
+def test_totals_hold_no_ids_in_streaming_state(spark, small_dir, tmp_path):
+    store = fs.FeedStore(str(tmp_path / "store"))
+    totals.run_totals(spark, jobs.feed_table_stream(spark, small_dir), store)
+    assert os.path.exists(store.path("_checkpoint_totals/commits")) and not os.path.exists(store.path("_checkpoint_totals/state"))
+
+
 def test_quarantine_counts_add_up_over_restarts_without_state(spark, mid_dir, tmp_path):
     feed = read_table(spark, mid_dir, "txn_feed")
     landing, store = str(tmp_path / "feed"), fs.FeedStore(str(tmp_path / "store"))

@@ -1,14 +1,13 @@
 """Hourly and category totals kept up to date from the transaction stream.
 
-Spark's state holds the accepted row of every transaction id: the valid one with the
-smallest offset. Each batch passes on only the ids whose accepted row it brought and
+A table holds the accepted row of every transaction id: the valid one with the
+smallest offset. Each batch is joined with it, adds the accepted rows that it brought and
 stores what they change, summed by hour and category. Should a file arrive out of
 offset order, the row that an earlier one replaces is taken off again. Reading the
 totals adds up these few rows and never the transactions.
 
 A batch that is repeated after a stop replaces what it stored, so nothing is counted
-twice. State grows with the number of ids; set ``spark.sql.streaming.stateStore.providerClass``
-to Spark's RocksDB provider to keep it off the heap.
+twice. The accepted rows are a table and not Spark's streaming state, which would hold every id in memory.
 """
 
 from __future__ import annotations
@@ -19,36 +18,13 @@ from pyspark.sql import functions as F
 from txn_analytics.functions.exact import pct_2dp
 from txn_analytics.operators.validation import conform_transactions, with_violations
 from txn_analytics.session import path_exists
-from txn_analytics.streaming.feed_stream import FeedStore, hour_start, write_batch
+from txn_analytics.streaming.feed_stream import FeedStore, batch_partitions, first_rows, hour_start, write_batch
 
 COUNTED = ["timestamp", "category", "amount", "is_fraud"]
-ACCEPTED_SCHEMA = (
-    "transaction_id string, feed_offset bigint, timestamp timestamp_ntz, category string, amount decimal(12,2), is_fraud boolean, batch_id bigint"
-)
+ACCEPTED_SCHEMA = "transaction_id string, feed_offset bigint, timestamp timestamp_ntz, category string, amount decimal(12,2), is_fraud boolean"
 CHANGES_SCHEMA = "window_start timestamp_ntz, category string, rows bigint, frauds bigint, amount decimal(22,2), fraud_amount decimal(22,2)"
 
 
-def accepted_rows(stream: DataFrame) -> DataFrame:
-    """The accepted row of each id that the newest batch holds.
-
-    ``is_new`` tells whether that batch brought the row, ``is_known`` whether the id
-    had one before. All rows of a batch share one ``current_timestamp``.
-    """
-    valid = with_violations(conform_transactions(stream)).where(F.size("reasons") == 0).withColumn("batch_time", F.current_timestamp())
-    return (
-        valid.groupBy("transaction_id")
-        .agg(
-            F.min(F.struct("feed_offset", *COUNTED, "batch_time")).alias("first"),
-            F.min("batch_time").alias("oldest"),
-            F.max("batch_time").alias("newest"),
-        )
-        .select(
-            "transaction_id", "first.feed_offset", *[f"first.{c}" for c in COUNTED],
-            (F.col("first.batch_time") == F.col("newest")).alias("is_new"), (F.col("oldest") < F.col("newest")).alias("is_known"),
-        )
-    )
-
-
 def _summed(rows: DataFrame) -> DataFrame:
     """``rows`` by event hour and category, each counted as its ``change``: 1 or -1."""
     amount = F.when(F.col("change") > 0, F.col("amount")).otherwise(-F.col("amount"))
@@ -63,16 +39,15 @@ def _summed(rows: DataFrame) -> DataFrame:
 
 def store_changes(spark: SparkSession, batch: DataFrame, batch_id: int, store: FeedStore) -> None:
     """Stores the rows that a batch adds to the accepted ones, and what they change in the totals."""
-    fresh = batch.where("is_new").drop("is_new").persist()
+    valid = with_violations(conform_transactions(batch)).where(F.size("reasons") == 0)
+    held = first_rows(batch_partitions(spark, store.path("accepted"), ACCEPTED_SCHEMA, before=batch_id), COUNTED).withColumnRenamed("first", "held")
+    first = first_rows(valid, COUNTED).join(held, "transaction_id", "left")
+    fresh = first.where("held IS NULL OR first.feed_offset < held.feed_offset").persist()
     try:
-        changes = fresh.withColumn("change", F.lit(1)).drop("is_known")
-        replacing = fresh.where("is_known").select("transaction_id")
-        if not replacing.isEmpty():
-            earlier = spark.read.schema(ACCEPTED_SCHEMA).parquet(store.path("accepted")).where(F.col("batch_id") < batch_id)
-            held = earlier.join(replacing, "transaction_id", "left_semi").groupBy("transaction_id").agg(F.min(F.struct("feed_offset", *COUNTED)).alias("first"))
-            changes = changes.unionByName(held.select("transaction_id", "first.*", F.lit(-1).alias("change")))
-        write_batch(_summed(changes), store.path("changes"), batch_id)
-        write_batch(fresh.drop("is_known"), store.path("accepted"), batch_id)
+        added = fresh.select(*[f"first.{c}" for c in COUNTED], F.lit(1).alias("change"))
+        replaced = fresh.where("held IS NOT NULL").select(*[f"held.{c}" for c in COUNTED], F.lit(-1).alias("change"))
+        write_batch(_summed(added.unionByName(replaced)), store.path("changes"), batch_id)
+        write_batch(fresh.select("transaction_id", "first.*"), store.path("accepted"), batch_id)
     finally:
         fresh.unpersist()
 
@@ -80,9 +55,7 @@ def store_changes(spark: SparkSession, batch: DataFrame, batch_id: int, store: F
 def run_totals(spark: SparkSession, stream: DataFrame, store: FeedStore) -> None:
     """Counts everything available, then stops; a rerun goes on from the checkpoint."""
     query = (
-        accepted_rows(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: store_changes(spark, batch, batch_id, store))
+        stream.writeStream.foreachBatch(lambda batch, batch_id: store_changes(spark, batch, batch_id, store))
         .option("checkpointLocation", store.path("_checkpoint_totals"))
         .trigger(availableNow=True)
         .start()

@@ -4,6 +4,7 @@ model, explained scores, boosted models, and the daily batch."""
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,8 @@ def test_stream_scores_each_transaction_once_across_restarts(spark, small_dir, e
     scoring.run_scoring(spark, feed_stream.feed_stream(spark, landing), store, work)
     assert spark.read.parquet(store.path("scores")).count() == before
 
+    assert not os.path.exists(f"{store.checkpoint}/state")
+
     got = scoring.scores(spark, store)
     checked = with_violations(conform_transactions(feed)).where(F.size(F.array_except("reasons", F.array(F.lit("is_fraud")))) == 0)
     first = checked.groupBy("transaction_id").agg(F.min("feed_offset").alias("feed_offset"))

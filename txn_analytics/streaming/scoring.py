@@ -1,13 +1,12 @@
 """Fraud scores and alerts for transactions as they arrive.
 
-The stream keeps the row with the smallest offset of every transaction id as Spark
-state. A batch passes on only the ids whose first row it brought, so each is
+Of every transaction id the row with the smallest offset is scored. Each batch is
+joined with the scores written before and leaves out the ids that have one, so each is
 scored once however often it is delivered. Should files arrive out of offset order, an
 earlier row is scored when it comes and takes the place of the later one.
 
 A batch's scores and alerts go to partitions of their own. A batch that is repeated
-after a stop replaces them, so nothing is lost or written twice. State grows with the number of ids;
-set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider to keep it off the heap.
+after a stop replaces them, so nothing is lost or written twice. No id is kept in Spark's streaming state.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from txn_analytics.plans.training import fit_and_save_logistic, load_saved
 from txn_analytics.schema import TRANSACTION_COLUMNS
 from txn_analytics.session import new_run_dir, path_exists
 from txn_analytics.sources.tables import transactions
-from txn_analytics.streaming.feed_stream import FeedStore, write_batch
+from txn_analytics.streaming.feed_stream import FeedStore, batch_partitions, first_rows, write_batch
 from txn_analytics.streaming.jobs import feed_table_stream
 
 SCORES_SCHEMA = "feed_offset bigint, transaction_id string, score double, prediction int"
@@ -32,21 +31,16 @@ SCORES_SCHEMA = "feed_offset bigint, transaction_id string, score double, predic
 KNOWN = [c for c in TRANSACTION_COLUMNS if c not in ("transaction_id", "is_fraud")]
 
 
-def first_rows(stream: DataFrame) -> DataFrame:
-    """Of each transaction id the valid row with the smallest offset, updated as rows arrive.
+def unscored_rows(spark: SparkSession, batch: DataFrame, batch_id: int, store: FeedStore) -> DataFrame:
+    """Of each transaction id in the batch the valid row with the smallest offset, unless that one or an earlier one was scored before.
 
-    A missing label is no fault here: it is not known yet. ``is_new`` tells whether the
-    newest batch brought the row or only repeated its id; all rows of a batch share one ``current_timestamp``.
+    A missing label is no fault here: it is not known yet.
     """
-    checked = with_violations(conform_transactions(stream))
-    sound = checked.where(F.size(F.array_remove("reasons", "is_fraud")) == 0).withColumn("batch_time", F.current_timestamp())
-    first = F.min(F.struct("feed_offset", *KNOWN, "batch_time"))
-    return (
-        sound.groupBy("transaction_id")
-        .agg(first.alias("first"), F.max("batch_time").alias("newest"))
-        .select("transaction_id", "first.*", (F.col("first.batch_time") == F.col("newest")).alias("is_new"))
-        .drop("batch_time")
-    )
+    checked = with_violations(conform_transactions(batch))
+    sound = checked.where(F.size(F.array_remove("reasons", "is_fraud")) == 0)
+    known = batch_partitions(spark, store.path("scores"), SCORES_SCHEMA, before=batch_id).groupBy("transaction_id").agg(F.min("feed_offset").alias("scored"))
+    first = first_rows(sound, KNOWN).join(known, "transaction_id", "left")
+    return first.where("scored IS NULL OR first.feed_offset < scored").select("transaction_id", "first.*")
 
 
 def run_scoring(spark: SparkSession, stream: DataFrame, store: FeedStore, model_dir: str) -> None:
@@ -54,7 +48,7 @@ def run_scoring(spark: SparkSession, stream: DataFrame, store: FeedStore, model_
     prep, model = load_saved(spark, model_dir)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where("is_new").withColumn("is_fraud", F.lit(None).cast("boolean"))
+        rows = unscored_rows(spark, batch, batch_id, store).withColumn("is_fraud", F.lit(None).cast("boolean"))
         feats = prep.transform(engineer_features(rows, keep=["feed_offset", F.struct(*KNOWN).alias("row")]))
         scored = models.score(model, feats).select("feed_offset", "transaction_id", "score", "prediction", "row").persist()
         try:
@@ -65,9 +59,7 @@ def run_scoring(spark: SparkSession, stream: DataFrame, store: FeedStore, model_
             scored.unpersist()
 
     query = (
-        first_rows(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(score_batch)
+        stream.writeStream.foreachBatch(score_batch)
         .option("checkpointLocation", store.checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -136,3 +136,13 @@ def test_written_files_hold_a_bounded_number_of_records(spark, small_dir, tmp_pa
     csv_extract.write_transactions_csv(tx, str(tmp_path / "x"), records_per_file=300)
     per_file = csv_extract.csv_records(spark, str(tmp_path / "x")).where(F.col("text") != CSV_HEADER).groupBy("file_name").count()
     assert sorted(r["count"] for r in per_file.collect()) == [100, 300, 300, 300]
+
+
+def test_records_are_not_gathered_by_file(spark, tmp_path):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = csv_extract.folder_records(spark, _write(tmp_path / "files", a=LABELLED, b=PLAIN))
+        assert "BroadcastHashJoin" in records._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

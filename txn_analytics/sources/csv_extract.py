@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from txn_analytics.functions.naive_time import iso_seconds
 from txn_analytics.functions.csvline import field_value, quote_field, raw_fields, strip_cr
 from txn_analytics.functions.parsing import parse_amount, parse_label, parse_timestamp
+from txn_analytics.functions.sizing import small_side
 from txn_analytics.operators.validation import EXACT_LENGTH, MAX_LENGTH, typed_columns
 from txn_analytics.schema import CSV_HEADER, RAW_TRANSACTIONS_SCHEMA, TRANSACTION_COLUMNS, TRANSACTIONS_SCHEMA
 
@@ -99,8 +100,8 @@ def folder_records(spark: SparkSession, path: str) -> DataFrame:
     names = F.transform("fields", field_value)
     is_header = F.coalesce(F.forall(names, lambda n: n.isin(TRANSACTION_COLUMNS)), F.lit(False))
     fields = fields.withColumn("header", F.when(is_header, names))
-    # One row per file.
-    headers = fields.where("header IS NOT NULL").groupBy("file_name").agg(F.min("header").alias("names"))
+    # One row per file. Joined by a shuffle, all records of a file would meet in one task.
+    headers = small_side(fields.where("header IS NOT NULL").groupBy("file_name").agg(F.min("header").alias("names")))
     records = fields.where("header IS NULL").drop("header").join(headers, "file_name", "left")
     place = lambda name: F.array_position("names", name).cast("int")
     complete = F.array_size(F.array_except(F.array(*map(F.lit, TRANSACTION_COLUMNS[:-1])), "names")) == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -83,3 +84,9 @@ def test_redelivery_adds_no_version(spark, small_dir):
     latest = feed.orderBy("feed_offset", ascending=False).limit(1).selectExpr("feed_offset + 1 AS feed_offset", "* EXCEPT (feed_offset)")
     versions = transaction_history.transaction_versions
     assert versions(facts, feed.unionByName(latest)).exceptAll(versions(facts, feed)).isEmpty()
+
+
+def test_novelty_never_shuffles_by_moment(spark, small_dir, capsys):
+    novelty.run_card_novelty_features(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(card_id" in plan and not re.search(r"hashpartitioning\([^)]*moment", plan)

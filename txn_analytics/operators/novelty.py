@@ -1,10 +1,9 @@
 """How unusual each transaction is for its card so far.
 
-A transaction is compared with everything its card did strictly earlier. Rows are
-first folded into one row per card and moment. Each of a card's days carries what
-came before that day, so a busy card is spread over as many tasks as it has
-days. A country (or merchant) is new at the moment of the card's first row with it,
-which one aggregation finds; transactions are never joined with each other.
+A transaction is compared with everything its card did strictly earlier: with the
+earlier rows of its day and with what the card's earlier days add up to, so a busy card
+is spread over as many tasks as it has days. A country (or merchant) is new at the
+moment of the card's first row with it; transactions are never joined with each other.
 """
 
 from __future__ import annotations
@@ -18,29 +17,19 @@ from txn_analytics.operators.velocity import DAY_MICROS
 from txn_analytics.sources.tables import transactions
 
 
-def _first_seen(keyed: DataFrame, column: str) -> DataFrame:
-    """Per card and moment: the values of ``column`` that the card shows for the first time."""
-    first = keyed.where(F.col(column).isNotNull()).groupBy("card_id", column).agg(F.min("moment").alias("moment"))
-    return first.groupBy("card_id", "moment").agg(F.collect_set(column).alias(f"first_{column}"))
+def _first_days(placed: DataFrame, column: str) -> DataFrame:
+    """Per card and day: the values of ``column`` that the card shows for the first time."""
+    first = placed.where(F.col(column).isNotNull()).groupBy("card_id", column).agg(F.min("day").alias("day"))
+    return first.groupBy("card_id", "day").agg(F.collect_set(column).alias(f"first_{column}"))
 
 
-def _history(keyed: DataFrame) -> DataFrame:
-    """Per card and moment: rows, their amounts and the latest moment of all strictly earlier rows."""
-    moments = keyed.groupBy("card_id", "moment").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("amount").alias("amounts"), F.sum("amount").alias("total")
-    )
-    moments = moments.withColumn("day", F.floor(F.col("moment") / DAY_MICROS))
-    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
-    sums = ["rows", "amounts", "total"]
-    of_days = earlier(Window.partitionBy("card_id").orderBy("day"))
-    days = moments.groupBy("card_id", "day").agg(*[F.sum(c).alias(c) for c in sums], F.max("moment").alias("last"))
-    days = days.select("card_id", "day", *[F.sum(c).over(of_days).alias(f"{c}_until") for c in sums], F.max("last").over(of_days).alias("last_until"))
-    of_day = earlier(Window.partitionBy("card_id", "day").orderBy("moment"))
-    both = lambda c: F.coalesce(F.sum(c).over(of_day), F.lit(0)) + F.coalesce(f"{c}_until", F.lit(0))
-    return moments.join(days, ["card_id", "day"]).select(
-        "card_id", "moment", *[both(c).alias(f"{c}_before") for c in sums],
-        F.coalesce(F.max("moment").over(of_day), "last_until").alias("last_moment"),
+def _until_days(placed: DataFrame) -> DataFrame:
+    """Per card and day: rows, their amounts and the latest moment of all earlier days."""
+    days = placed.groupBy("card_id", "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("amount").alias("amounts"), F.sum("amount").alias("total"), F.max("moment").alias("last")
     )
+    earlier = Window.partitionBy("card_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("card_id", "day", *[F.sum(c).over(earlier).alias(f"{c}_until") for c in ("rows", "amounts", "total")], F.max("last").over(earlier).alias("last_until"))
 
 
 def card_novelty_features(tx: DataFrame) -> DataFrame:
@@ -52,24 +41,39 @@ def card_novelty_features(tx: DataFrame) -> DataFrame:
     """
     keyed = tx.select(
         "transaction_id", "card_id", epoch_micros(F.col("timestamp")).alias("moment"), "amount", "country", fold_name(F.col("merchant")).alias("merchant")
+    ).withColumn("day", F.floor(F.col("moment") / DAY_MICROS))
+    has_place = F.col("card_id").isNotNull() & F.col("moment").isNotNull()
+    placed, on = keyed.where(has_place), ["card_id", "day"]
+    # Each transaction is shuffled once, to its card's day; all that follows keeps it there.
+    of_day = Window.partitionBy(*on).orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
+    within = placed.select(
+        "*", F.count(F.lit(1)).over(of_day).alias("rows"), F.count("amount").over(of_day).alias("amounts"), F.sum("amount").over(of_day).alias("total"),
+        F.max("moment").over(of_day).alias("last"), *[F.min("moment").over(Window.partitionBy(*on, c)).alias(f"{c}_from") for c in ("country", "merchant")],
     )
-    placed = keyed.where("card_id IS NOT NULL AND moment IS NOT NULL")
-    on = ["card_id", "moment"]
-    known = _history(placed).join(_first_seen(placed, "country"), on, "left").join(_first_seen(placed, "merchant"), on, "left")
-    return keyed.join(known, on, "left").select(
+    known = within.join(_until_days(placed), on).join(_first_days(placed, "country"), on, "left").join(_first_days(placed, "merchant"), on, "left")
+    both = lambda c: F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_until", F.lit(0))
+    last = F.coalesce("last", "last_until")
+    found = known.select(
         "transaction_id",
-        F.coalesce("rows_before", F.lit(0)).cast("long").alias("history"),
-        _is_new("country"),
-        _is_new("merchant"),
-        ((F.col("moment") - F.col("last_moment")) / F.lit(1e6)).alias("seconds_since_last"),
-        F.try_divide(F.col("total_before").cast("double"), F.col("amounts_before").cast("double")).alias("usual_amount"),
+        both("rows").cast("long").alias("history"),
+        _is_new("country", last),
+        _is_new("merchant", last),
+        ((F.col("moment") - last) / F.lit(1e6)).alias("seconds_since_last"),
+        F.try_divide(both("total").cast("double"), both("amounts").cast("double")).alias("usual_amount"),
+    )
+    nothing = F.lit(None).cast("double")
+    return found.unionByName(
+        keyed.where(~has_place).select(
+            "transaction_id", F.lit(0).cast("long").alias("history"), F.lit(True).alias("new_country"), F.lit(True).alias("new_merchant"),
+            nothing.alias("seconds_since_last"), nothing.alias("usual_amount"),
+        )
     )
 
 
-def _is_new(column: str) -> Column:
+def _is_new(column: str, last: Column) -> Column:
     """Whether no earlier row of the card has this value of ``column``."""
-    without_history = F.col("last_moment").isNull() | F.col(column).isNull()
-    return (without_history | F.coalesce(F.array_contains(f"first_{column}", F.col(column)), F.lit(False))).alias(f"new_{column}")
+    first_day = F.coalesce(F.array_contains(f"first_{column}", F.col(column)), F.lit(False))
+    return (last.isNull() | F.col(column).isNull() | (first_day & (F.col("moment") == F.col(f"{column}_from")))).alias(f"new_{column}")
 
 
 def run_card_novelty_features(spark: SparkSession, root: str) -> DataFrame:
